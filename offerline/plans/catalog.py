@@ -246,3 +246,125 @@ def cross_retailer_price_comparison(spark: SparkSession, data_dir: str) -> DataF
         .filter(F.col("retailers") >= 2)
         .withColumn("saving_pct", (F.col("highest_price") - F.col("best_price")) / F.col("highest_price") * 100)
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their own names) stating what
+# the jobs above return; the tests compare each job with its statement.
+# ---------------------------------------------------------------------------
+
+# Numeric discount of a snapshot discount text ('20%', '20', '20.0'), else NULL.
+DISCOUNT_VALUE_SQL = (
+    "CASE WHEN regexp_full_match(discount_percentage, '\\s*[0-9]+(\\.[0-9]+)?%?\\s*') "
+    "THEN CAST(regexp_extract(discount_percentage, '[0-9]+(\\.[0-9]+)?') AS DOUBLE) END"
+)
+DESCRIPTION_SQL = (
+    "CASE WHEN regexp_full_match(discount_percentage, '\\s*[0-9]+(\\.[0-9]+)?%?\\s*') "
+    "THEN replace(category, '_', ' ') || ' • ' "
+    "|| CAST(CAST(regexp_extract(discount_percentage, '([0-9]+)', 1) AS HUGEINT) AS VARCHAR) || '% off' "
+    "ELSE replace(category, '_', ' ') END"
+)
+PRICE_LABEL_SQL = (
+    "CASE WHEN price IS NOT NULL "
+    "THEN CAST(CAST(CAST(price AS VARCHAR) AS DECIMAL(38,2)) AS VARCHAR) || ' ' || currency END"
+)
+CATEGORY_LABEL_SQL = (
+    "array_to_string(list_transform(string_split(category, '_'), "
+    "lambda p: upper(substring(p, 1, 1)) || substring(p, 2)), ' ')"
+)
+
+READ_SNAPSHOT_SQL = f"""
+SELECT id, retailer, product_name, price, original_price, discount_percentage,
+       {DISCOUNT_VALUE_SQL} AS discount_value, product_url, scraped_at, currency, category, source_file
+FROM deal_snapshots
+"""
+
+HOT_DEALS_SQL = f"""
+SELECT id, retailer, product_name, price, discount_value, category, product_url, currency
+FROM (SELECT *, {DISCOUNT_VALUE_SQL} AS discount_value FROM deal_snapshots)
+WHERE discount_value >= 20
+"""
+
+DEALS_BY_RETAILER_SQL = f"""
+WITH names AS (
+  SELECT retailer AS profile_retailer, lower(trim(n)) AS name_key
+  FROM retailer_profiles, unnest(list_concat([retailer], aliases)) AS t(n)
+), target AS (
+  SELECT lower(coalesce((SELECT min(profile_retailer) FROM names WHERE name_key = 'ezone'), 'ezone')) AS t
+)
+SELECT id, retailer, product_name, price, discount_value
+FROM (SELECT *, {DISCOUNT_VALUE_SQL} AS discount_value FROM deal_snapshots), target
+WHERE discount_value >= 20 AND lower(trim(retailer)) = target.t
+"""
+
+DEAL_CARDS_SQL = f"""
+SELECT id, product_name AS name, {DESCRIPTION_SQL} AS description, {PRICE_LABEL_SQL} AS price,
+       retailer AS site, category, product_url AS link
+FROM deal_snapshots
+"""
+
+HOME_RECOMMENDED_CARDS_SQL = f"""
+SELECT id, product_name AS name, {DESCRIPTION_SQL} AS description, {PRICE_LABEL_SQL} AS price,
+       retailer AS site, product_url AS link, lower(retailer) AS retailer_key
+FROM deal_snapshots
+WHERE {DISCOUNT_VALUE_SQL} >= 20
+"""
+
+CATEGORY_LABELS_SQL = f"""
+SELECT category, {CATEGORY_LABEL_SQL} AS label FROM (SELECT DISTINCT category FROM deal_snapshots)
+"""
+
+DEAL_DESCRIPTION_SQL = f"SELECT id, {DESCRIPTION_SQL} AS description FROM deal_snapshots"
+
+PRICE_LABEL_JOB_SQL = f"SELECT id, {PRICE_LABEL_SQL} AS price_label FROM deal_snapshots"
+
+SEARCH_DEALS_SQL = f"""
+SELECT id, name, description, retailer, category FROM (
+  SELECT id, product_name AS name, {DESCRIPTION_SQL} AS description, retailer, category FROM deal_snapshots)
+WHERE retailer = 'Nilemart'
+  AND (contains(lower(name), lower('Fryer')) OR contains(lower(description), lower('Fryer')))
+"""
+
+SEARCH_FACETS_SQL = """
+SELECT 'retailer' AS facet, retailer AS value, retailer AS label, min(scraped_at) AS first_seen, count(*) AS rows
+FROM deal_snapshots GROUP BY retailer
+UNION ALL
+SELECT 'category', category,
+       array_to_string(list_transform(string_split(category, '_'), lambda p: upper(substring(p, 1, 1)) || substring(p, 2)), ' '),
+       min(scraped_at), count(*)
+FROM deal_snapshots GROUP BY category
+"""
+
+RETAILER_PRICE_STATS_SQL = f"""
+SELECT retailer, category, count(*) AS deals, min(price) AS min_price, max(price) AS max_price,
+       avg(price) AS avg_price, avg({DISCOUNT_VALUE_SQL}) AS avg_discount
+FROM deal_snapshots WHERE price > 0 GROUP BY retailer, category
+"""
+
+BEST_DEALS_PER_CATEGORY_SQL = f"""
+SELECT category, rank, id, retailer, product_name, price, discount_value FROM (
+  SELECT lower(category) AS category, id, retailer, product_name, price, discount_value,
+         CAST(row_number() OVER (PARTITION BY lower(category) ORDER BY discount_value DESC, id) AS INTEGER) AS rank
+  FROM (SELECT *, {DISCOUNT_VALUE_SQL} AS discount_value FROM deal_snapshots)
+  WHERE discount_value IS NOT NULL)
+WHERE rank <= 3
+"""
+
+SNAPSHOT_FILE_SUMMARY_SQL = f"""
+SELECT source_file, count(*) AS records, count(DISTINCT retailer) AS retailers,
+       count(*) FILTER (WHERE {DISCOUNT_VALUE_SQL} >= 20) AS hot,
+       count(*) FILTER (WHERE price = 0.0) AS zero_price,
+       min(scraped_at) AS first_scraped, max(scraped_at) AS last_scraped
+FROM deal_snapshots GROUP BY source_file
+"""
+
+CATEGORY_DISCOUNT_TREND_SQL = f"""
+SELECT category, week_start, count(*) AS records, avg(dv) AS avg_discount,
+       count(*) FILTER (WHERE dv >= 20) / count(*) AS hot_share
+FROM (
+  SELECT lower(category) AS category,
+         CAST(date_trunc('week', try_cast(scraped_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS DATE) AS week_start,
+         {DISCOUNT_VALUE_SQL} AS dv
+  FROM deal_snapshots WHERE try_cast(scraped_at AS TIMESTAMPTZ) IS NOT NULL)
+GROUP BY category, week_start
+"""

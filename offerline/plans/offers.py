@@ -258,3 +258,153 @@ def page_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if((F.col("http_status") == 200) & F.col("html").isNotNull()).alias("ok"),
         F.coalesce(F.sum(F.octet_length("html")), F.lit(0)).cast("long").alias("bytes"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their own names) stating what
+# the jobs above return; the tests compare each job with its statement.
+# ---------------------------------------------------------------------------
+
+# Unicode white space, as a regular-expression class body.
+WHITE_SPACE_CLASS = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+ASCII_DIGITS_SQL = "translate({c}, '٠١٢٣٤٥٦٧٨٩۰۱۲۳۴۵۶۷۸۹', '01234567890123456789')"
+
+
+def _number_sql(c: str) -> str:
+    return f"regexp_extract({ASCII_DIGITS_SQL.format(c=c)}, '[0-9]+(?:[.,][0-9]+|[ \\x{{00A0}}][0-9]{{3}})*', 0)"
+
+
+def _parse_sql(c: str) -> str:
+    m = _number_sql(c)
+    frac = f"regexp_extract({m}, '[.,]([0-9]{{1,2}})$', 1)"
+    digits = f"regexp_replace(regexp_replace({m}, '[.,][0-9]{{1,2}}$', ''), '[^0-9]', '', 'g')"
+    return f"(CASE WHEN {m} <> '' THEN try_cast({digits} || CASE WHEN {frac} <> '' THEN '.' || {frac} ELSE '' END AS DOUBLE) END)"
+
+
+def _cents_sql(c: str) -> str:
+    m = _number_sql(c)
+    frac = f"regexp_extract({m}, '[.,]([0-9]{{1,2}})$', 1)"
+    digits = f"regexp_replace(regexp_replace({m}, '[.,][0-9]{{1,2}}$', ''), '[^0-9]', '', 'g')"
+    return f"(CASE WHEN {m} <> '' THEN try_cast({digits} || rpad({frac}, 2, '0') AS HUGEINT) END)"
+
+
+def _compat_sql(c: str) -> str:
+    kept = f"replace(regexp_replace({ASCII_DIGITS_SQL.format(c=c)}, '[^0-9.,]', '', 'g'), ',', '.')"
+    single = (
+        f"(CASE WHEN contains({kept}, '.') THEN replace(regexp_extract({kept}, '^(.*)\\.[^.]*$', 1), '.', '') "
+        f"|| '.' || regexp_extract({kept}, '\\.([^.]*)$', 1) ELSE {kept} END)"
+    )
+    return f"coalesce(try_cast({single} AS DOUBLE), 0.0)"
+
+
+VALID_SQL = "item IS NOT NULL AND item <> '' AND (price IS NULL OR price <> 'N/A')"
+PROFILE_NAMES_SQL = """
+SELECT DISTINCT ON (name_key) name_key, profile_retailer, base_url, currency, active FROM (
+  SELECT lower(regexp_replace(n, '^[{ws}]+|[{ws}]+$', '', 'g')) AS name_key, retailer AS profile_retailer,
+         base_url, currency, active
+  FROM retailer_profiles, unnest(list_concat([retailer], aliases)) AS t(n))
+""".format(ws=WHITE_SPACE_CLASS)
+TRIMMED_LOWER_RETAILER_SQL = "lower(regexp_replace(retailer, '^[{ws}]+|[{ws}]+$', '', 'g'))".format(ws=WHITE_SPACE_CLASS)
+
+CLEAN_PRICE_TEXT_SQL = f"""
+SELECT offer_seq, CASE WHEN c IS NULL OR c = '' THEN 'N/A' ELSE c END AS price_clean FROM (
+  SELECT offer_seq, regexp_replace(regexp_replace(price, '[^\\p{{Nd}}.,{WHITE_SPACE_CLASS}]', '', 'g'),
+         '^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$', '', 'g') AS c
+  FROM raw_offers)
+"""
+
+PARSE_PRICE_SQL = f"SELECT offer_seq, {_parse_sql('price')} AS price_value FROM raw_offers"
+
+PARSE_PRICE_COMPAT_SQL = f"SELECT offer_seq, {_compat_sql('price')} AS price_value FROM raw_offers"
+
+DISCOUNT_PERCENT_SQL = f"""
+SELECT offer_seq, CASE WHEN o IS NOT NULL AND c IS NOT NULL AND o > 0 AND o > c
+                       THEN CAST(((o - c) * 100) // o AS INTEGER) END AS discount_pct
+FROM (SELECT offer_seq, {_cents_sql('original_price')} AS o, {_cents_sql('price')} AS c FROM raw_offers)
+"""
+
+DISCOUNT_PERCENT_COMPAT_SQL = f"""
+SELECT offer_seq, CASE WHEN o > c AND o > 0 THEN CAST(CAST(trunc((o - c) / o * 100) AS BIGINT) AS VARCHAR) || '%'
+                       ELSE 'N/A' END AS discount_text
+FROM (SELECT offer_seq, {_compat_sql('original_price')} AS o, {_compat_sql('price')} AS c FROM raw_offers)
+"""
+
+VALID_OFFERS_SQL = f"SELECT * FROM raw_offers WHERE {VALID_SQL}"
+
+LIMIT_FIELDS_SQL = "SELECT offer_seq, substring(item, 1, 200) AS item_cut, substring(url, 1, 500) AS url_cut FROM raw_offers"
+
+RESOLVE_OFFER_LINKS_SQL = f"""
+SELECT offer_seq, substring(CASE
+    WHEN url IS NULL OR url = '' OR starts_with(url, 'http') OR base_url IS NULL THEN url
+    WHEN starts_with(url, '//') THEN regexp_extract(base_url, '^([A-Za-z][A-Za-z0-9+.-]*):', 1) || ':' || url
+    WHEN starts_with(url, '/') THEN base_url || url
+    ELSE base_url || '/' || url END, 1, 500) AS url_abs
+FROM raw_offers o LEFT JOIN ({PROFILE_NAMES_SQL}) p ON {TRIMMED_LOWER_RETAILER_SQL} = p.name_key
+"""
+
+UNION_RETAILER_OFFERS_SQL = f"""
+SELECT offer_seq, run_id, p.profile_retailer, position, item, price, url
+FROM raw_offers o JOIN (
+  SELECT DISTINCT ON (name_key) name_key, profile_retailer FROM (
+    SELECT lower(regexp_replace(n, '^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$', '', 'g')) AS name_key,
+           retailer AS profile_retailer
+    FROM retailer_profiles, unnest(list_concat([retailer], aliases)) AS t(n) WHERE active)) p
+  ON {TRIMMED_LOWER_RETAILER_SQL} = p.name_key
+"""
+
+RETAILER_COUNTS_SQL = f"""
+SELECT retailer, count(*) AS deals, min(offer_seq) AS first_seq FROM raw_offers WHERE {VALID_SQL} GROUP BY retailer
+"""
+
+RETAILER_SUMMARY_SQL = f"""
+SELECT retailer, rank, offer_seq,
+       CAST(rank AS VARCHAR) || '. ' || substring(coalesce(item, 'None'), 1, 60) || '...' AS title_line,
+       'Price: ' || coalesce(price, 'None')
+         || CASE WHEN discount IS NOT NULL AND discount = 'N/A' THEN ''
+                 ELSE ' (Discount: ' || coalesce(discount, 'None') || ')' END AS price_line,
+       'URL: ' || substring(coalesce(url, 'None'), 1, 80) || '...' AS url_line
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY retailer ORDER BY offer_seq) AS INTEGER) AS rank
+      FROM raw_offers WHERE {VALID_SQL})
+WHERE rank <= 5
+"""
+
+STAMP_TIMES_SQL = """
+SELECT offer_seq, '2026-07-01T00:00:00' AS collected_at, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS ingested_at
+FROM raw_offers
+"""
+
+COLLECT_RUN_COUNTS_SQL = f"""
+SELECT run_id, retailer, count(*) AS extracted, count(*) FILTER (WHERE {VALID_SQL}) AS valid,
+       count(*) FILTER (WHERE {VALID_SQL}) AS sent
+FROM raw_offers GROUP BY run_id, retailer
+"""
+
+GUARD_MESSAGE_SIZE_SQL = """
+SELECT deal_id, user_id, item, retailer, price, discount, original_timestamp AS timestamp, url
+FROM stored_deals
+WHERE strlen(CAST(json_object('deal_id', deal_id, 'user_id', user_id, 'item', item, 'retailer', retailer,
+        'price', price, 'discount', discount, 'timestamp', original_timestamp, 'url', url) AS VARCHAR)) <= 10485760
+"""
+
+RETAILER_NAME_RESOLUTION_SQL = f"""
+WITH names AS (
+  SELECT retailer FROM stored_deals UNION ALL SELECT retailer FROM deal_snapshots
+  UNION ALL SELECT retailer FROM raw_offers)
+SELECT n.retailer AS raw_retailer, p.profile_retailer, n.rows
+FROM (SELECT retailer, count(*) AS rows FROM names WHERE retailer IS NOT NULL GROUP BY retailer) n
+LEFT JOIN ({PROFILE_NAMES_SQL}) p ON {TRIMMED_LOWER_RETAILER_SQL.replace('retailer', 'n.retailer')} = p.name_key
+"""
+
+SEARCH_URLS_SQL = """
+SELECT r.run_id, p.retailer, replace(p.search_url_template, '{query}', replace(r.search_query, ' ', p.space_code)) AS search_url
+FROM collect_runs r, retailer_profiles p WHERE p.active
+"""
+
+PAGE_FETCH_HEALTH_SQL = """
+SELECT retailer, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_date, count(*) AS pages,
+       count(*) FILTER (WHERE http_status IS NULL OR html IS NULL) AS failed,
+       count(*) FILTER (WHERE http_status IS NOT NULL AND http_status <> 200) AS error_status,
+       count(*) FILTER (WHERE http_status = 200 AND html IS NOT NULL) AS ok,
+       coalesce(sum(octet_length(encode(html))), 0) AS bytes
+FROM listing_pages GROUP BY 1, 2
+"""

@@ -8,12 +8,13 @@ ingest in ``offerline.streaming``.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerline.functions.json_codec import value_text
-from offerline.functions.text import discount_value
+from offerline.functions.text import discount_value, is_blank
 from offerline.functions.times import parse_event_time, utc_literal
 from offerline.operators import messages as M
 from offerline.session import job_folder
@@ -259,3 +260,32 @@ def price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         "new_price",
         ((F.col("old_price") - F.col("new_price")) / F.col("old_price") * 100).alias("drop_pct"),
     )
+
+
+def clean_deals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Deal rows with defaults filled and a reject reason; rejected rows stored apart.
+
+    Null fields get the collector's defaults.  A blank id, a missing price
+    or a price not above 0 rejects the row.  Kept and rejected rows are
+    to the ``status=kept`` and ``status=rejected`` folders of ``target``; the
+    job returns both, as written.
+    """
+    s = read_table(spark, data_dir, "stored_deals")
+    cleaned = s.select(
+        "deal_id",
+        F.coalesce("user_id", F.lit("default_user")).alias("user_id"),
+        F.coalesce("item", F.lit("Unknown Product")).alias("item"),
+        F.coalesce("retailer", F.lit("Unknown")).alias("retailer"),
+        "price",
+        F.coalesce("discount", F.lit("N/A")).alias("discount"),
+        F.coalesce("url", F.lit("")).alias("url"),
+        F.when(is_blank("deal_id"), F.lit("blank_id"))
+        .when(F.col("price").isNull(), F.lit("no_price"))
+        .when(~(F.col("price") > 0), F.lit("bad_price"))
+        .alias("reject_reason"),
+    )
+    target = target or job_folder(spark, "clean_deals")
+    status = F.when(F.col("reject_reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
+    cleaned.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(target)
+    cols = ["deal_id", "user_id", "item", "retailer", "price", "discount", "url", "reject_reason"]
+    return spark.read.parquet(target).select(*cols)
