@@ -37,7 +37,8 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     """
     text = value_text("value")
     d = decode_message(F.col("value").cast("string"))
-    bad_text = F.col("value").isNull() | (d[CORRUPT].isNotNull() & ~is_json_object(text))
+    # An empty or blank value decodes to a NULL struct: not a JSON object either.
+    bad_text = F.col("value").isNull() | d.isNull() | (d[CORRUPT].isNotNull() & ~is_json_object(text))
     fields = [
         F.when(~bad_text, d[f]).alias("original_timestamp" if f == "timestamp" else f)
         for f in ["deal_id", "user_id", "item", "retailer", "price", "discount", "timestamp", "url"]
@@ -48,7 +49,7 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
         "offset",
         F.col("timestamp").alias("broker_time"),
         *fields,
-        (F.col("value").isNull() | d[CORRUPT].isNotNull()).alias("corrupt"),
+        (bad_text | d[CORRUPT].isNotNull()).alias("corrupt"),
         bad_text.alias("unparseable"),
     )
 

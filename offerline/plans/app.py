@@ -126,3 +126,89 @@ def collaborative_deal_recommendations(spark: SparkSession, data_dir: str, k: in
     from offerline.operators.models import als_recommendations
 
     return als_recommendations(_events(spark, data_dir), read_table(spark, data_dir, "deal_snapshots"), k)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their own names) stating what
+# the jobs above return; the tests compare each job with its statement.
+# ---------------------------------------------------------------------------
+
+_WS = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+
+def _norm_sql(c: str) -> str:
+    return f"lower(regexp_replace({c}, '^[{_WS}]+|[{_WS}]+$', '', 'g'))"
+
+
+EVENTS_CTE = f"""
+ev AS (SELECT DISTINCT ON (interaction_id) interaction_id, user_id, offer_id, event_type, ts,
+              {_norm_sql('event_type')} AS t
+       FROM deal_interactions)"""
+
+PREFS_CTE = f"""{EVENTS_CTE},
+cnt AS (
+  SELECT ev.user_id, lower(s.category) AS category, count(*) AS events
+  FROM ev JOIN deal_snapshots s ON s.id = ev.offer_id
+  WHERE ev.user_id IS NOT NULL GROUP BY 1, 2),
+prefs AS (SELECT *, events / sum(events) OVER (PARTITION BY user_id) AS share FROM cnt)"""
+
+DISCOUNT_VALUE_SQL = (
+    "CASE WHEN regexp_full_match(discount_percentage, '\\s*[0-9]+(\\.[0-9]+)?%?\\s*') "
+    "THEN CAST(regexp_extract(discount_percentage, '[0-9]+(\\.[0-9]+)?') AS DOUBLE) END"
+)
+
+DEDUPE_INTERACTIONS_SQL = f"WITH {EVENTS_CTE} SELECT interaction_id, user_id, offer_id, event_type, ts FROM ev"
+
+INTERACTION_FUNNEL_DAILY_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS event_date, count(*) AS events,
+       count(*) FILTER (WHERE t = 'view') AS views, count(*) FILTER (WHERE t = 'click') AS clicks,
+       count(*) FILTER (WHERE t = 'add_to_cart') AS carts, count(*) FILTER (WHERE t = 'purchase') AS purchases,
+       count(DISTINCT user_id) FILTER (WHERE t = 'purchase') AS buyers
+FROM ev GROUP BY 1
+"""
+
+USERS_WITHOUT_HISTORY_SQL = f"""
+SELECT user_id, {_norm_sql('preferred_category')} AS preferred_category FROM app_users
+WHERE user_id NOT IN (SELECT user_id FROM deal_interactions WHERE user_id IS NOT NULL)
+"""
+
+PSEUDONYMIZE_USERS_SQL = """
+SELECT sha256('s3cr3t' || user_id) AS user_key, gender, signed_up_at, preferred_category FROM app_users
+"""
+
+USER_CATEGORY_PREFERENCES_SQL = f"WITH {PREFS_CTE} SELECT user_id, category, events, share FROM prefs"
+
+RECOMMEND_DEALS_SQL = f"""
+WITH {PREFS_CTE},
+cand AS (SELECT id AS deal_id, lower(category) AS category, {DISCOUNT_VALUE_SQL} AS dv FROM deal_snapshots),
+scored AS (
+  SELECT p.user_id, c.deal_id, p.share * c.dv / 100 AS score
+  FROM prefs p JOIN cand c USING (category) WHERE c.dv > 0)
+SELECT user_id, rank, deal_id, score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, deal_id) AS INTEGER) AS rank FROM scored)
+WHERE rank <= 5
+"""
+
+COLD_START_DEALS_SQL = f"""
+WITH cold AS (
+  SELECT user_id, {_norm_sql('preferred_category')} AS pref FROM app_users
+  WHERE user_id NOT IN (SELECT user_id FROM deal_interactions WHERE user_id IS NOT NULL)),
+hot AS (
+  SELECT id AS deal_id, {_norm_sql('category')} AS category, {DISCOUNT_VALUE_SQL} AS dv FROM deal_snapshots),
+cand AS (
+  SELECT u.user_id, h.deal_id, h.dv FROM cold u JOIN hot h ON (u.pref IS NULL OR h.category = u.pref)
+  WHERE h.dv >= 20)
+SELECT user_id, rank, deal_id, dv / 100 AS score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY dv DESC, deal_id) AS INTEGER) AS rank FROM cand)
+WHERE rank <= 5
+"""
+
+RETAILER_CONVERSION_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT s.retailer, count(*) FILTER (WHERE t = 'view') AS views, count(*) FILTER (WHERE t = 'click') AS clicks,
+       count(*) FILTER (WHERE t = 'purchase') AS purchases,
+       CASE WHEN count(*) FILTER (WHERE t = 'view') > 0
+            THEN count(*) FILTER (WHERE t = 'purchase') / count(*) FILTER (WHERE t = 'view') END AS conversion
+FROM ev JOIN deal_snapshots s ON s.id = ev.offer_id GROUP BY s.retailer
+"""

@@ -289,3 +289,176 @@ def clean_deals(spark: SparkSession, data_dir: str, target: str | None = None) -
     cleaned.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(target)
     cols = ["deal_id", "user_id", "item", "retailer", "price", "discount", "url", "reject_reason"]
     return spark.read.parquet(target).select(*cols)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their own names) stating what
+# the jobs above return; the tests compare each job with its statement.
+# ---------------------------------------------------------------------------
+
+_NUMBER_TYPES = "('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')"
+
+# Distinct envelopes, decoded: one JSON object or NULL fields, price only if numeric.
+DECODED_MESSAGES_CTE = f"""
+env AS (
+  SELECT topic, "partition", "offset", min("timestamp") AS broker_time, min(value) AS value, count(*) AS copies
+  FROM deal_envelopes GROUP BY topic, "partition", "offset"
+),
+obj AS (
+  SELECT *, CASE WHEN value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                 THEN CAST(decode(value) AS JSON) END AS j
+  FROM env
+),
+msg AS (
+  SELECT topic, "partition", "offset", broker_time, copies, j IS NULL AS unparseable,
+         json_extract_string(j, '$.deal_id') AS deal_id,
+         json_extract_string(j, '$.user_id') AS user_id,
+         json_extract_string(j, '$.item') AS item,
+         json_extract_string(j, '$.retailer') AS retailer,
+         CASE WHEN json_type(j, '$.price') IN {_NUMBER_TYPES} THEN CAST(json_extract(j, '$.price') AS DOUBLE) END AS price,
+         json_extract_string(j, '$.discount') AS discount,
+         json_extract_string(j, '$.timestamp') AS original_timestamp,
+         json_extract_string(j, '$.url') AS url,
+         j IS NULL OR (json_type(j, '$.price') IS NOT NULL
+                       AND json_type(j, '$.price') NOT IN {_NUMBER_TYPES}
+                       AND json_type(j, '$.price') <> 'NULL') AS corrupt
+  FROM obj
+),
+keyed AS (SELECT * FROM msg WHERE deal_id IS NOT NULL),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY deal_id ORDER BY broker_time DESC, "partition" DESC, "offset" DESC) AS _rn,
+           count(*) OVER (PARTITION BY deal_id) AS versions
+    FROM keyed) WHERE _rn = 1
+)"""
+
+# Event-time text -> instant: strict ISO-8601, no zone read as UTC.
+EVENT_TIME_SQL = (
+    "CASE WHEN regexp_full_match(original_timestamp, "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?') "
+    "THEN try_cast(CASE WHEN regexp_matches(original_timestamp, '(Z|[+-][0-9]{2}:[0-9]{2})$') "
+    "THEN original_timestamp ELSE original_timestamp || 'Z' END AS TIMESTAMPTZ) END"
+)
+DISCOUNT_NUMBER_SQL = (
+    "CASE WHEN regexp_full_match(discount, '\\s*[0-9]+(\\.[0-9]+)?%?\\s*') "
+    "THEN CAST(regexp_extract(discount, '[0-9]+(\\.[0-9]+)?') AS DOUBLE) END"
+)
+
+DECODE_DEAL_MESSAGES_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT "partition", "offset", deal_id, user_id, item, retailer, price, discount, original_timestamp, url, corrupt FROM msg
+"""
+
+DROP_KEYLESS_MESSAGES_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT "partition", "offset", deal_id, user_id, item, retailer, price, discount, original_timestamp, url FROM keyed
+"""
+
+LATEST_DEAL_BY_KEY_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT deal_id, user_id, item, retailer, price, discount, original_timestamp, url, "partition", "offset", versions
+FROM latest
+"""
+
+HOT_DEAL_TOTALS_BY_RETAILER_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT retailer, count(*) AS deals,
+       CAST(sum(round(CAST(CAST(price AS VARCHAR) AS DECIMAL(38,10)) * 100, 0)) AS BIGINT) AS total_cents
+FROM latest WHERE {DISCOUNT_NUMBER_SQL} >= 20 GROUP BY retailer
+"""
+
+DEAL_VERSION_HISTORY_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT deal_id, CAST(row_number() OVER w AS INTEGER) AS version, "partition", "offset", price,
+       lag(price) OVER w AS prev_price, lead(1) OVER w IS NULL AS is_latest
+FROM keyed WINDOW w AS (PARTITION BY deal_id ORDER BY broker_time, "partition", "offset")
+"""
+
+LATE_MESSAGE_REPORT_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT "partition", "offset", deal_id, event_time, broker_time,
+       CAST(floor((epoch_us(broker_time) - epoch_us(event_time)) / 1000000) AS BIGINT) AS lateness_seconds
+FROM (SELECT *, {EVENT_TIME_SQL} AS event_time FROM keyed)
+WHERE event_time IS NOT NULL AND epoch_us(broker_time) - epoch_us(event_time) > 3600000000
+"""
+
+NORMALIZE_EVENT_TIMES_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT "partition", "offset", deal_id, original_timestamp,
+       coalesce(t, TIMESTAMPTZ '2026-07-01 00:00:00+00') AS event_time, t IS NULL AS imputed
+FROM (SELECT *, {EVENT_TIME_SQL} AS t FROM keyed)
+"""
+
+MESSAGE_QUALITY_DAILY_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT CAST(broker_time AT TIME ZONE 'UTC' AS DATE) AS broker_date, count(*) AS envelopes,
+       count(*) FILTER (WHERE unparseable) AS unparseable,
+       count(*) FILTER (WHERE NOT unparseable AND deal_id IS NULL) AS keyless,
+       count(*) FILTER (WHERE deal_id IS NOT NULL) AS keyed,
+       count(*) FILTER (WHERE deal_id IS NOT NULL AND (price IS NULL OR NOT price > 0)) AS bad_price,
+       sum(copies - 1) AS duplicates
+FROM msg GROUP BY 1
+"""
+
+QUARANTINE_BAD_MESSAGES_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT m."partition", m."offset", reason, CASE WHEN e.value IS NOT NULL THEN decode(e.value) END AS value_text
+FROM (SELECT *, CASE WHEN unparseable THEN 'unparseable' WHEN deal_id IS NULL THEN 'no_id'
+                     WHEN regexp_full_match(deal_id, '[\\s\\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}\\x{{0B}}]*') THEN 'blank_id'
+                     WHEN price IS NULL OR NOT price > 0 THEN 'bad_price' END AS reason FROM msg) m
+JOIN env e USING (topic, "partition", "offset")
+WHERE reason IS NOT NULL
+"""
+
+# The keyed table after the topic: stored rows replaced by each id's latest message.
+CURRENT_DEALS_CTE = f"""{DECODED_MESSAGES_CTE},
+cur AS (
+  SELECT deal_id, user_id, item, retailer, price, discount, url, original_timestamp FROM latest
+  UNION ALL
+  SELECT s.deal_id, s.user_id, s.item, s.retailer, s.price, s.discount, s.url, s.original_timestamp
+  FROM stored_deals s WHERE s.deal_id NOT IN (SELECT deal_id FROM latest)
+)"""
+
+USER_DEAL_COUNTS_SQL = f"""
+WITH {CURRENT_DEALS_CTE}
+SELECT user_id, count(*) AS deals, count(DISTINCT retailer) AS retailers FROM cur GROUP BY user_id
+"""
+
+LOOKUP_DEALS_BY_USER_SQL = f"""
+WITH {CURRENT_DEALS_CTE}
+SELECT deal_id, user_id, item, retailer, price, discount, url, original_timestamp FROM cur WHERE user_id = 'default_user'
+"""
+
+PRICE_DROP_ALERTS_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+versions AS (
+  SELECT deal_id, price, 0 AS src, NULL::TIMESTAMPTZ AS broker_time, NULL::INTEGER AS p, NULL::BIGINT AS o FROM stored_deals
+  UNION ALL
+  SELECT deal_id, price, 1, broker_time, "partition", "offset" FROM keyed
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY deal_id ORDER BY src DESC, broker_time DESC NULLS LAST,
+                                                             p DESC NULLS LAST, o DESC NULLS LAST) AS rn
+  FROM versions
+),
+pairs AS (
+  SELECT deal_id, count(*) AS n, max(price) FILTER (WHERE rn = 2) AS old_price, max(price) FILTER (WHERE rn = 1) AS new_price
+  FROM ranked WHERE rn <= 2 GROUP BY deal_id
+)
+SELECT deal_id, old_price, new_price, (old_price - new_price) / old_price * 100 AS drop_pct
+FROM pairs WHERE n = 2 AND old_price > 0 AND new_price > 0 AND new_price < old_price
+"""
+
+CLEAN_DEALS_SQL = """
+SELECT deal_id, coalesce(user_id, 'default_user') AS user_id, coalesce(item, 'Unknown Product') AS item,
+       coalesce(retailer, 'Unknown') AS retailer, price, coalesce(discount, 'N/A') AS discount, coalesce(url, '') AS url,
+       CASE WHEN regexp_full_match(deal_id, '[\\s\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{0B}]*') THEN 'blank_id'
+            WHEN price IS NULL THEN 'no_price' WHEN NOT price > 0 THEN 'bad_price' END AS reject_reason
+FROM stored_deals
+"""
+
+REPLAY_TOPIC_SQL = """
+SELECT topic, "partition", "offset", min("timestamp") AS broker_time,
+       CASE WHEN min(value) IS NOT NULL THEN decode(min(value)) END AS value_text
+FROM deal_envelopes GROUP BY topic, "partition", "offset"
+"""
