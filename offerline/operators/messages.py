@@ -34,23 +34,39 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     Output: topic, partition, offset, broker_time, the eight fields (the
     message's ``timestamp`` as ``original_timestamp``), ``corrupt`` and
     ``unparseable``.  An undecodable value gives NULL fields.
+
+    The parsed struct comes out of a one-element ``inline`` generator, so
+    the optimizer can neither copy the JSON parse into later filters nor
+    inline it into every field: each value is parsed exactly once.
     """
-    text = value_text("value")
-    d = decode_message(F.col("value").cast("string"))
+    parsed = envelopes.select(
+        "topic",
+        "partition",
+        "offset",
+        F.col("timestamp").alias("broker_time"),
+        "value",
+        F.inline(F.array(F.struct(decode_message(F.col("value").cast("string")).alias("_d")))),
+    )
+    d = F.col("_d")
     # An empty or blank value decodes to a NULL struct: not a JSON object either.
-    bad_text = F.col("value").isNull() | d.isNull() | (d[CORRUPT].isNotNull() & ~is_json_object(text))
+    bad_text = (
+        F.col("value").isNull()
+        | d.isNull()
+        | (d[CORRUPT].isNotNull() & ~is_json_object(value_text("value")))
+    )
     fields = [
-        F.when(~bad_text, d[f]).alias("original_timestamp" if f == "timestamp" else f)
+        F.when(~F.col("unparseable"), d[f]).alias("original_timestamp" if f == "timestamp" else f)
         for f in ["deal_id", "user_id", "item", "retailer", "price", "discount", "timestamp", "url"]
     ]
-    return envelopes.select(
+    flagged = parsed.select("topic", "partition", "offset", "broker_time", "_d", bad_text.alias("unparseable"))
+    return flagged.select(
         "topic",
         "partition",
         "offset",
-        F.col("timestamp").alias("broker_time"),
+        "broker_time",
         *fields,
-        (bad_text | d[CORRUPT].isNotNull()).alias("corrupt"),
-        bad_text.alias("unparseable"),
+        (F.col("unparseable") | d[CORRUPT].isNotNull()).alias("corrupt"),
+        "unparseable",
     )
 
 
