@@ -16,6 +16,7 @@ from offerline.functions.prices import clean_price_text, discount_percent
 from offerline.operators.catalog import profile_names
 from offerline.operators.joins import bounded_broadcast
 from offerline.operators.offers import resolve_link
+from offerline.operators.partitioning import spread_for_cpu
 
 PROFILE_COLUMNS = [
     "style",
@@ -51,11 +52,14 @@ _FIELD_ARROW = _arrow_schema(FIELD_SCHEMA)
 def pages_with_profiles(pages: DataFrame, profiles: DataFrame, exact: bool = True) -> DataFrame:
     """Pages with html joined to their profile.
 
+    Parsing HTML is the costly step, so pages are spread over all cores
+    first when the stored table is split into fewer partitions than that.
+
     ``exact`` matches the page's retailer to a profile name exactly;
     otherwise by name or alias after trimming and ignoring case.
     """
     p = profiles.select(F.col("retailer").alias("profile_retailer"), *PROFILE_COLUMNS)
-    pages = pages.filter(F.col("html").isNotNull())
+    pages = spread_for_cpu(pages.filter(F.col("html").isNotNull()))
     if exact:
         return pages.join(bounded_broadcast(p), pages["retailer"] == p["profile_retailer"])
     names = profile_names(profiles).join(p, "profile_retailer")

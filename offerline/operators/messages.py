@@ -24,8 +24,13 @@ LATEST_ORDER = ["broker_time", "partition", "offset"]
 
 
 def distinct_envelopes(envelopes: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies are identical rows."""
-    return envelopes.dropDuplicates(POSITION)
+    """One row per (topic, partition, offset); copies are identical rows.
+
+    Because copies are identical, a plain ``distinct`` (every column a
+    grouping key) removes them with a hash aggregation that combines
+    map-side, instead of keeping "first" values in a sort-based one.
+    """
+    return envelopes.distinct()
 
 
 def decode_envelopes(envelopes: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def keyed_messages(envelopes: DataFrame, columns: list[str] | None = None, disti
     if columns is not None:
         keep = list(dict.fromkeys(POSITION + ["broker_time"] + columns))
         dec = dec.select(*keep)
-    return dec.dropDuplicates(POSITION) if distinct else dec
+    return dec.distinct() if distinct else dec
 
 
 def latest_by_key(df: DataFrame, key: str, order: list[str], columns: list[str], count_as: str | None = None) -> DataFrame:
