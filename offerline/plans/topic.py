@@ -17,6 +17,7 @@ from offerline.functions.json_codec import value_text
 from offerline.functions.text import discount_value, is_blank
 from offerline.functions.times import parse_event_time, utc_literal
 from offerline.operators import messages as M
+from offerline.operators.sequence import DEFAULT_HOT_KEY_ROWS, hot_keys, number_within_key
 from offerline.session import job_folder
 from offerline.sources.tables import read_table
 from offerline.sources.versioned import write_version
@@ -81,20 +82,35 @@ def approx_distinct_users_per_retailer(spark: SparkSession, data_dir: str) -> Da
     )
 
 
-def deal_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each deal id, numbered by broker time, with the previous price."""
-    msgs = M.keyed_messages(_envelopes(spark, data_dir), ["deal_id", "price"])
-    w = Window.partitionBy("deal_id").orderBy("broker_time", "partition", "offset")
-    numbered = msgs.select(
+def deal_version_history(
+    spark: SparkSession, data_dir: str, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS, sample_fraction: float = 0.01
+) -> DataFrame:
+    """Every version of each deal id, numbered by broker time, with the previous price.
+
+    A deal id with more than ``hot_key_rows`` versions (the empty id, say)
+    is numbered across many tasks instead of one.
+    """
+    env = _envelopes(spark, data_dir)
+    msgs = M.keyed_messages(env, ["deal_id", "price"])
+    # Hot ids are estimated on a sample of raw envelopes, before the de-duplicating shuffle.
+    raw = env.sample(fraction=sample_fraction, seed=17) if sample_fraction < 1 else env
+    hot = hot_keys(M.keyed(M.decode_envelopes(raw)).select("deal_id"), "deal_id", hot_key_rows, sample_fraction)
+    numbered = number_within_key(
+        msgs.select("deal_id", "broker_time", "partition", "offset", "price"),
+        "deal_id",
+        ["broker_time", "partition", "offset"],
+        "price",
+        hot=hot,
+    )
+    return numbered.select(
         "deal_id",
-        F.row_number().over(w).alias("version"),
+        F.col("_seq").alias("version"),
         "partition",
         "offset",
         "price",
-        F.lag("price").over(w).alias("prev_price"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_latest"),
+        F.col("_prev").alias("prev_price"),
+        F.col("_last").alias("is_latest"),
     )
-    return numbered
 
 
 def late_message_report(spark: SparkSession, data_dir: str, max_delay_seconds: int = 3600) -> DataFrame:

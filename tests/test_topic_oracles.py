@@ -26,3 +26,15 @@ CASES = [
 def test_job_matches_sql(spark, sf001, job, sql):
     df = job(spark, sf001)
     assert_same_rows(rows_of_spark(df), rows_of_sql(duck(sf001), sql), df.columns)
+
+
+def test_version_history_split_across_tasks_matches_sql(spark, sf001):
+    """Every deal id forced onto the hot path (numbered across slices)."""
+    df = T.deal_version_history(spark, sf001, hot_key_rows=0, sample_fraction=1.0)
+    assert_same_rows(rows_of_spark(df), rows_of_sql(duck(sf001), T.DEAL_VERSION_HISTORY_SQL), df.columns)
+
+
+def test_version_history_hot_empty_id(spark, sf001):
+    """Only the empty deal id is hot: its versions are numbered across slices."""
+    df = T.deal_version_history(spark, sf001, hot_key_rows=20, sample_fraction=1.0)
+    assert_same_rows(rows_of_spark(df), rows_of_sql(duck(sf001), T.DEAL_VERSION_HISTORY_SQL), df.columns)
