@@ -33,12 +33,13 @@ def distinct_envelopes(envelopes: DataFrame) -> DataFrame:
     return envelopes.distinct()
 
 
-def decode_envelopes(envelopes: DataFrame) -> DataFrame:
+def decode_envelopes(envelopes: DataFrame, keep_value: bool = False) -> DataFrame:
     """Decode each envelope's JSON value into the eight message fields.
 
     Output: topic, partition, offset, broker_time, the eight fields (the
     message's ``timestamp`` as ``original_timestamp``), ``corrupt`` and
-    ``unparseable``.  An undecodable value gives NULL fields.
+    ``unparseable``.  An undecodable value gives NULL fields.  With
+    ``keep_value`` the raw ``value`` column is kept as well.
 
     The parsed struct comes out of a one-element ``inline`` generator, so
     the optimizer can neither copy the JSON parse into later filters nor
@@ -63,7 +64,9 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
         F.when(~F.col("unparseable"), d[f]).alias("original_timestamp" if f == "timestamp" else f)
         for f in ["deal_id", "user_id", "item", "retailer", "price", "discount", "timestamp", "url"]
     ]
-    flagged = parsed.select("topic", "partition", "offset", "broker_time", "_d", bad_text.alias("unparseable"))
+    flagged = parsed.select(
+        "topic", "partition", "offset", "broker_time", "value", "_d", bad_text.alias("unparseable")
+    )
     return flagged.select(
         "topic",
         "partition",
@@ -72,6 +75,7 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
         *fields,
         (F.col("unparseable") | d[CORRUPT].isNotNull()).alias("corrupt"),
         "unparseable",
+        *(["value"] if keep_value else []),
     )
 
 

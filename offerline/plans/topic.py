@@ -192,15 +192,12 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, target: str | No
     ``target``, by default a fresh folder under the checkpoint root) and the
     job returns that table as written.
     """
-    env = M.distinct_envelopes(_envelopes(spark, data_dir))
-    dec = M.decode_envelopes(env.select(*M.POSITION, "timestamp", "value"))
-    reason = M.rejection_reason(dec)
+    env = M.distinct_envelopes(_envelopes(spark, data_dir).select(*M.POSITION, "timestamp", "value"))
+    dec = M.decode_envelopes(env, keep_value=True)
     bad = (
-        dec.withColumn("reason", reason)
+        dec.withColumn("reason", M.rejection_reason(dec))
         .filter(F.col("reason").isNotNull())
-        .select(*M.POSITION, "reason")
-        .join(env.select(*M.POSITION, value_text("value").alias("value_text")), M.POSITION)
-        .select("partition", "offset", "reason", "value_text")
+        .select("partition", "offset", "reason", value_text("value").alias("value_text"))
     )
     target = target or job_folder(spark, "quarantine")
     bad.write.mode("overwrite").parquet(target)
