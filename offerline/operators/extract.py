@@ -98,7 +98,14 @@ def _cards(batches):
         yield pa.RecordBatch.from_pydict(out, schema=_CARD_ARROW)
 
 
-def _fields(batches):
+def _fields_pass(compat: bool):
+    def run(batches):
+        return _fields(batches, compat)
+
+    return run
+
+
+def _fields(batches, compat=False):
     from offerline.operators.html import grouped_fields, page_cards, ranked_fields
 
     keys = ["page_id", "run_id", "retailer", "style", "base_url", "keep_cap"]
@@ -109,9 +116,13 @@ def _fields(batches):
             _, _, _, cards = page_cards(d["html"][i], d["card_selectors"][i], d["examine_cap"][i])
             for pos, card in enumerate(cards, start=1):
                 if d["style"][i] == "grouped":
-                    f = grouped_fields(card, d["title_selectors"][i], d["price_selectors"][i], d["old_price_selectors"][i])
+                    f = grouped_fields(
+                        card, d["title_selectors"][i], d["price_selectors"][i], d["old_price_selectors"][i], compat
+                    )
                 else:
-                    f = ranked_fields(card, d["title_selectors"][i], d["price_selectors"][i], d["link_selectors"][i])
+                    f = ranked_fields(
+                        card, d["title_selectors"][i], d["price_selectors"][i], d["link_selectors"][i], compat
+                    )
                 for k in keys:
                     out[k].append(d[k][i])
                 out["position"].append(pos)
@@ -132,14 +143,17 @@ def matched_cards(joined: DataFrame) -> DataFrame:
     return cols.mapInArrow(_cards, CARD_SCHEMA)
 
 
-def card_fields(joined: DataFrame, examine: bool = True) -> DataFrame:
-    """Raw fields of each page's cards: the first ``examine_cap``, or all."""
+def card_fields(joined: DataFrame, examine: bool = True, compat: bool = False) -> DataFrame:
+    """Raw fields of each page's cards: the first ``examine_cap``, or all.
+
+    ``compat`` reproduces the collector's original field readings.
+    """
     cap = F.col("examine_cap") if examine else F.lit(None).cast("int")
     cols = joined.select(
         "page_id", "run_id", F.col("profile_retailer").alias("retailer"), "html",
         *[c for c in PROFILE_COLUMNS if c != "examine_cap"], cap.alias("examine_cap"),
     )
-    return cols.mapInArrow(_fields, FIELD_SCHEMA)
+    return cols.mapInArrow(_fields_pass(compat), FIELD_SCHEMA)
 
 
 def _title_ok() -> Column:

@@ -210,24 +210,32 @@ def _has_digit(text: str) -> bool:
     return any(ch.isdigit() for ch in text)
 
 
-def ranked_fields(card: Element, title_sel, price_sel, link_sel) -> dict:
+def ranked_fields(card: Element, title_sel, price_sel, link_sel, compat: bool = False) -> dict:
     """Title, price text and link of a ranked-style card.
 
     For each field the selectors are tried in priority order and only each
     one's first match is tested: a title must be longer than 3 characters
     once stripped, a price must hold a digit, a link must be non-empty.
+    With ``compat`` the collector's quirk is kept: when no candidate passes,
+    the last one seen is used anyway.
     """
     title = price = link = None
     for s in title_sel or []:
         e = selector(s).first(card)
-        if e is not None and len(e.text()) > 3:
-            title = e.text()
-            break
+        if e is not None:
+            if len(e.text()) > 3:
+                title = e.text()
+                break
+            if compat:
+                title = e.text()
     for s in price_sel or []:
         e = selector(s).first(card)
-        if e is not None and _has_digit(e.text()):
-            price = "".join(e.text_parts())
-            break
+        if e is not None:
+            if _has_digit(e.text()):
+                price = "".join(e.text_parts())
+                break
+            if compat:
+                price = "".join(e.text_parts())
     for s in link_sel or []:
         e = selector(s).first(card)
         if e is not None and e.attrs.get("href"):
@@ -236,12 +244,15 @@ def ranked_fields(card: Element, title_sel, price_sel, link_sel) -> dict:
     return {"title": title, "price_text": price, "old_price_text": None, "link": link}
 
 
-def grouped_fields(card: Element, title_sel, price_sel, old_sel) -> dict:
+def grouped_fields(card: Element, title_sel, price_sel, old_sel, compat: bool = False) -> dict:
     """Title, link, price and old price of a grouped-style card, in document order.
 
     The title is the first element matching any title selector, and its
     ``href`` is the link.  The current price is the first price element that
-    is not an old price (markup may place the old price first).
+    is not an old price (markup may place the old price first).  With
+    ``compat`` the collector's readings are kept instead: the first price
+    element is the current price even inside an old-price block, and title
+    fragments are stripped and joined without spaces.
     """
     titles = [selector(s) for s in title_sel or []]
     prices = [selector(s) for s in price_sel or []]
@@ -253,12 +264,17 @@ def grouped_fields(card: Element, title_sel, price_sel, old_sel) -> dict:
         is_old = any(o.matches(e, card) for o in olds)
         if old_el is None and is_old:
             old_el = e
-        if price_el is None and not is_old and not _inside(e, old_el, card) and any(
-            p.matches(e, card) for p in prices
-        ):
+        skip = not compat and (is_old or _inside(e, old_el, card))
+        if price_el is None and not skip and any(p.matches(e, card) for p in prices):
             price_el = e
+    if title_el is None:
+        title = None
+    elif compat:
+        title = "".join(part.strip() for part in title_el.text_parts())
+    else:
+        title = title_el.text()
     return {
-        "title": title_el.text() if title_el is not None else None,
+        "title": title,
         "price_text": "".join(price_el.text_parts()) if price_el is not None else None,
         "old_price_text": "".join(old_el.text_parts()) if old_el is not None else None,
         "link": title_el.attrs.get("href") if title_el is not None else None,

@@ -95,13 +95,18 @@ def with_profiles(offers: DataFrame, profiles: DataFrame, active_only: bool = Fa
     return offers.join(lookup, normalized_key(offers["retailer"]) == lookup["name_key"], "left").drop("name_key")
 
 
-def resolve_link(url: Column, base: Column) -> Column:
+def resolve_link(url: Column, base: Column, compat: bool = False) -> Column:
     """Absolute link from an offer link and its retailer's base URL.
 
     Null or empty links, links starting with 'http' and links without a base
     stay; '//' links take the base's scheme; '/x' is appended to the base;
     other relative links get a '/' between.  The result is cut to 500.
+    ``compat`` reproduces the collector, which simply put the base in front
+    of any link not starting with 'http' ('p/1' -> 'https://a.examplep/1').
     """
+    if compat:
+        keep = url.isNull() | (url == "") | url.startswith("http") | base.isNull()
+        return limit_url(F.when(keep, url).otherwise(F.concat(base, url)))
     scheme = F.regexp_extract(base, r"^([A-Za-z][A-Za-z0-9+.-]*):", 1)
     resolved = (
         F.when(url.isNull() | (url == "") | url.startswith("http") | base.isNull(), url)

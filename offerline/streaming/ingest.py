@@ -75,7 +75,7 @@ def ensure_tables(spark: SparkSession, table: DealTable, initial: DataFrame | No
     """
     if initial is not None and not _exists(spark, os.path.join(table.base, "_SUCCESS")):
         initial.select(*DEAL_COLUMNS).write.mode("overwrite").parquet(table.base)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{os.path.join(table.root, '_catalog')}'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {database}.deals ("
         "deal_id STRING, user_id STRING, item STRING, retailer STRING, price DOUBLE, discount STRING, "

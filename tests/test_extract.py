@@ -131,3 +131,18 @@ def test_selector_forms():
     assert selector('[title*="price"]').matches(span)
     assert selector("div span").matches(span) and not selector("a span").matches(span)
     assert selector("h1, a").matches(a) and a.attrs["href"] == "/p"
+
+
+def _compat_offers(spark, pages):
+    prof = spark.createDataFrame([GROUPED, RANKED], PROFILE_DDL)
+    joined = X.pages_with_profiles(_pages(spark, pages), prof, exact=False)
+    return X.card_fields(joined, compat=True).orderBy("page_id", "position").collect()
+
+
+def test_compat_readings_keep_the_collector_quirks(spark):
+    prices = '<span class="price-was"><span class="price">EGP 1,500.00</span></span><span class="price">EGP 1,200.00</span>'
+    title = '<a class="tile-link" href="/p/1">Air <b>Fryer</b></a>'
+    [g] = _compat_offers(spark, [("Gridshop", grouped_card(title=title, prices=prices))])
+    assert (g.title, g.price_text) == ("AirFryer", "EGP 1,500.00")
+    [r] = _compat_offers(spark, [("Rankmart", ranked_card('<h3>TV</h3><span class="amount">Out of stock</span>'))])
+    assert (r.title, r.price_text) == ("TV", "Out of stock")

@@ -144,3 +144,9 @@ def test_iso_text_fraction_only_when_nonzero(spark):
 def test_resolve_link(spark, url, base, expected):
     got = _one(spark, [(url, base)], "u string, b string", resolve_link(F.col("u"), F.col("b")))
     assert got == [expected]
+
+
+def test_resolve_link_compat_concatenates(spark):
+    got = _one(spark, [("p/1", "https://a.example"), ("/x", "https://a.example")], "u string, b string",
+               resolve_link(F.col("u"), F.col("b"), compat=True))
+    assert got == ["https://a.examplep/1", "https://a.example/x"]

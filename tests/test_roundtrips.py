@@ -133,3 +133,15 @@ def test_recommendation_table_replaces_each_users_rows(spark, sf001):
     assert sorted(r[0] for r in first.select("recommendation_id").collect()) == sorted(
         r[0] for r in second.select("recommendation_id").collect()
     )
+
+
+def test_snapshot_files_read_back_with_numeric_discounts(spark, sf001):
+    from offerline.sources.snapshot import read_snapshot_files
+
+    target = tempfile.mkdtemp(prefix="snap-read-")
+    offers.write_snapshot(spark, sf001, target)
+    back = read_snapshot_files(spark, os.path.join(target, "run_id=*", "*.json"))
+    cols = ["id", "retailer", "product_name", "price", "original_price", "discount_percentage",
+            "product_url", "scraped_at", "currency", "category"]
+    expected = offers.to_snapshot(spark, sf001).select(*cols)
+    assert_same_rows(rows_of_spark(back.select(*cols)), rows_of_spark(expected), cols)
