@@ -8,6 +8,7 @@ checkpoint guarantees nothing is lost or repeated.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,8 +117,21 @@ def latest_window_counts(updates: DataFrame) -> DataFrame:
 
 
 def start_event_time_counts(
-    spark: SparkSession, source: TopicSource, root: str, delay: str = "2 hours", available_now: bool = True
+    spark: SparkSession,
+    source: TopicSource,
+    root: str,
+    delay: str = "2 hours",
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ):
+    """Start the event-time window counts; returns the running query.
+
+    The number of state-store partitions is fixed by the session's shuffle
+    partitions when a stateful query first runs and is then kept in its
+    checkpoint.  ``state_partitions`` (default: the cluster's parallelism)
+    is applied for that first batch only, then the session setting is put
+    back.
+    """
     counts = event_time_counts(read_topic_stream(spark, source), delay)
     writer = (
         counts.writeStream.outputMode("update")
@@ -126,4 +140,13 @@ def start_event_time_counts(
         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.start()
+        while query.isActive and query.lastProgress is None:
+            time.sleep(0.05)
+    finally:
+        spark.conf.set(key, previous)
+    return query
