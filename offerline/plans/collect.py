@@ -98,7 +98,7 @@ def collect_deals_run(spark: SparkSession, data_dir: str, target: str | None = N
     """
     root = target or job_folder(spark, "collect")
     offers_path = os.path.join(root, "offers")
-    collected_offers(spark, data_dir).write.mode("overwrite").parquet(offers_path)
+    collected_offers(spark, data_dir).write.mode("errorifexists").parquet(offers_path)
     offers = spark.read.parquet(offers_path)
     with_profiles = O.with_profiles(offers, profiles(spark, data_dir))
 

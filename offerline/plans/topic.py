@@ -200,7 +200,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, target: str | No
         .select("partition", "offset", "reason", value_text("value").alias("value_text"))
     )
     target = target or job_folder(spark, "quarantine")
-    bad.write.mode("overwrite").parquet(target)
+    bad.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -299,7 +299,7 @@ def clean_deals(spark: SparkSession, data_dir: str, target: str | None = None) -
     )
     target = target or job_folder(spark, "clean_deals")
     status = F.when(F.col("reject_reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
-    cleaned.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(target)
+    cleaned.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(target)
     cols = ["deal_id", "user_id", "item", "retailer", "price", "discount", "url", "reject_reason"]
     return spark.read.parquet(target).select(*cols)
 

@@ -76,7 +76,7 @@ def write_snapshot_files(records: DataFrame, target: str) -> DataFrame:
     ordered = rows.repartition("run_id").sortWithinPartitions("run_id", "offer_seq")
     manifest = ordered.mapInPandas(_writer(target), MANIFEST_SCHEMA)
     manifest_path = os.path.join(target, "_manifest")
-    manifest.write.mode("overwrite").parquet(manifest_path)
+    manifest.write.mode("errorifexists").parquet(manifest_path)
     spark = records.sparkSession
     return spark.read.parquet(manifest_path).select("run_id", "file_name", "records")
 

@@ -71,10 +71,10 @@ def ensure_tables(spark: SparkSession, table: DealTable, initial: DataFrame | No
     """Create the namespace, ``deals`` and ``recommended_deals`` if absent.
 
     ``initial`` (the deal table as it stood before the stream) becomes the
-    table's base the first time only.
+    table's base the first time only; an existing base is never replaced.
     """
-    if initial is not None and not _exists(spark, os.path.join(table.base, "_SUCCESS")):
-        initial.select(*DEAL_COLUMNS).write.mode("overwrite").parquet(table.base)
+    if initial is not None and not _exists(spark, table.base):
+        initial.select(*DEAL_COLUMNS).write.mode("errorifexists").parquet(table.base)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{os.path.join(table.root, '_catalog')}'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {database}.deals ("
@@ -107,7 +107,11 @@ def batch_rows(batch: DataFrame) -> DataFrame:
 
 
 class DealTableSink:
-    """``foreachBatch`` handler that upserts a micro-batch into a :class:`DealTable`."""
+    """``foreachBatch`` handler that upserts a micro-batch into a :class:`DealTable`.
+
+    Each batch owns the slice ``log/batch_id=<id>``; a replay of the same
+    batch after a failure rewrites only that slice, which this sink made.
+    """
 
     def __init__(self, table: DealTable, transform=batch_rows):
         self.table = table
