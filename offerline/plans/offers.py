@@ -260,6 +260,24 @@ def page_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_parse_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per retailer, how many offer prices the collector's original parse read wrongly.
+
+    Compares the compat parse (what older messages carry) with the default
+    parse (0.0 standing in for "no number" on both sides) for offers with a
+    price text.  ``example_price`` is the first disagreeing text by offer
+    sequence, to show what the retailer's markup looks like.
+    """
+    o = _offers(spark, data_dir).filter(F.col("price").isNotNull())
+    differs = parse_price_compat_col("price") != F.coalesce(parse_price_col("price"), F.lit(0.0))
+    g = o.withColumn("_d", differs).groupBy("retailer").agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.count_if("_d").alias("disagreements"),
+        F.min_by(F.when(F.col("_d"), F.col("price")), F.when(F.col("_d"), F.col("offer_seq"))).alias("example_price"),
+    )
+    return g.withColumn("share", F.col("disagreements") / F.col("offers"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views under their own names) stating what
 # the jobs above return; the tests compare each job with its statement.
@@ -408,3 +426,12 @@ SELECT retailer, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_date, coun
        coalesce(sum(octet_length(encode(html))), 0) AS bytes
 FROM listing_pages GROUP BY 1, 2
 """
+
+PRICE_PARSE_DISAGREEMENTS_SQL = f"""
+SELECT retailer, count(*) AS offers, count(*) FILTER (WHERE d) AS disagreements,
+       arg_min(price, offer_seq) FILTER (WHERE d) AS example_price,
+       count(*) FILTER (WHERE d) / count(*) AS share
+FROM (SELECT retailer, price, offer_seq, {_compat_sql('price')} <> coalesce({_parse_sql('price')}, 0.0) AS d
+      FROM raw_offers WHERE price IS NOT NULL)
+GROUP BY retailer
+"""

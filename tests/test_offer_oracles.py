@@ -23,6 +23,7 @@ CASES = [
     (O.retailer_name_resolution, O.RETAILER_NAME_RESOLUTION_SQL),
     (O.search_urls, O.SEARCH_URLS_SQL),
     (O.page_fetch_health, O.PAGE_FETCH_HEALTH_SQL),
+    (O.price_parse_disagreements, O.PRICE_PARSE_DISAGREEMENTS_SQL),
 ]
 
 
