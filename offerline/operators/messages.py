@@ -138,28 +138,30 @@ def merge_into_deals(stored: DataFrame, messages: DataFrame, write_time: Column)
     ``stored`` has the deal-table columns; ``messages`` the decoded message
     columns plus position.  Per deal id the latest message (broker time,
     partition, offset) replaces the stored row; ids without messages keep the
-    stored row.  One ``max_by`` aggregation over the union does it in a single
-    shuffle, and duplicates of a message cannot change the outcome, which
-    makes the merge idempotent.
+    stored row.  Only the messages are aggregated (``max_by`` combines
+    map-side, so hot ids are cheap and copies change nothing); the result,
+    one row per id and already partitioned by deal id, meets the stored rows
+    in one full outer join, so the topic is decoded once.  Applying the same
+    messages twice gives the same table.
     """
-    old = stored.select(
-        *DEAL_COLUMNS,
-        F.lit(0).alias("_src"),
-        F.lit(None).cast("timestamp").alias("broker_time"),
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("long").alias("offset"),
+    cols = MESSAGE_COLUMNS + ["partition", "offset"]
+    latest = latest_by_key(messages.select(*cols, "broker_time"), "deal_id", LATEST_ORDER, cols).select(
+        *[c for c in DEAL_COLUMNS if c != "processed_timestamp"], write_time.alias("processed_timestamp")
     )
-    new = messages.select(
-        *[c for c in MESSAGE_COLUMNS if c != "original_timestamp"],
-        "original_timestamp",
-        write_time.alias("processed_timestamp"),
-        F.lit(1).alias("_src"),
-        "broker_time",
-        "partition",
-        "offset",
-    ).select(*DEAL_COLUMNS, "_src", "broker_time", "partition", "offset")
-    both = old.unionByName(new)
-    return latest_by_key(both, "deal_id", ["_src", "broker_time", "partition", "offset"], DEAL_COLUMNS)
+    return prefer_latest(stored, latest)
+
+
+def prefer_latest(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per deal id the ``latest`` row if there is one, else the ``stored`` row.
+
+    Both sides hold at most one row per deal id, so the full outer join has
+    no skewed key.
+    """
+    s = stored.select("deal_id", F.struct(*DEAL_COLUMNS).alias("_s"))
+    n = latest.select("deal_id", F.struct(*DEAL_COLUMNS).alias("_n"))
+    joined = s.join(n, "deal_id", "full_outer")
+    row = F.when(F.col("_n").isNotNull(), F.col("_n")).otherwise(F.col("_s"))
+    return joined.select(row.alias("_r")).select(*[F.col("_r." + c).alias(c) for c in DEAL_COLUMNS])
 
 
 def current_deals(stored: DataFrame, envelopes: DataFrame, write_time: Column | None = None) -> DataFrame:

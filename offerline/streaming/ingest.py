@@ -135,28 +135,18 @@ class DealTableSink:
 
 
 def read_deal_table(spark: SparkSession, table: DealTable) -> DataFrame:
-    """The keyed deal table: base rows replaced by the latest logged message per id."""
+    """The keyed deal table: base rows replaced by the latest logged message per id.
+
+    The latest log row per id wins by broker time, partition and offset
+    (a ``max_by`` that combines map-side); one full outer join with the
+    base keeps base rows whose id was never logged.
+    """
     base = spark.read.parquet(table.base).select(*DEAL_COLUMNS)
-    if _exists(spark, table.log):
-        logged = spark.read.parquet(table.log).select(*LOG_COLUMNS)
-    else:
-        logged = spark.createDataFrame([], base.schema).select(
-            *DEAL_COLUMNS,
-            F.lit(None).cast("timestamp").alias("broker_time"),
-            F.lit(None).cast("int").alias("partition"),
-            F.lit(None).cast("long").alias("offset"),
-        )
-    old = base.select(
-        *DEAL_COLUMNS,
-        F.lit(0).alias("_src"),
-        F.lit(None).cast("timestamp").alias("broker_time"),
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("long").alias("offset"),
-    )
-    new = logged.withColumn("_src", F.lit(1)).select(*old.columns)
-    return M.latest_by_key(
-        old.unionByName(new), "deal_id", ["_src", "broker_time", "partition", "offset"], DEAL_COLUMNS
-    )
+    if not _exists(spark, table.log):
+        return base
+    logged = spark.read.parquet(table.log).select(*LOG_COLUMNS)
+    latest = M.latest_by_key(logged, "deal_id", M.LATEST_ORDER, DEAL_COLUMNS)
+    return M.prefer_latest(base, latest)
 
 
 def start_ingest(
