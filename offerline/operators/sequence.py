@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerline.operators.joins import bounded_broadcast
+from offerline.session import checkpoint_root
 
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 # Hot keys are listed and broadcast; at most this many (each holds more than
@@ -25,6 +26,15 @@ def _order_cols(order: list[str]) -> list[Column]:
     return [F.col(c) for c in order]
 
 
+def _plain(df: DataFrame, w, carry: str) -> DataFrame:
+    return df.select(
+        "*",
+        F.row_number().over(w).alias("_seq"),
+        F.lag(carry).over(w).alias("_prev"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
+    )
+
+
 def hot_keys(sample: DataFrame, key: str, hot_key_rows: int, fraction: float) -> DataFrame:
     """Keys whose row count, estimated from a ``fraction`` sample, exceeds ``hot_key_rows``.
 
@@ -56,17 +66,18 @@ def number_within_key(
     if hot is None:
         sample = df.sample(fraction=sample_fraction, seed=17) if sample_fraction < 1 else df
         hot = hot_keys(sample, key, hot_key_rows, sample_fraction)
-
-    cold = df.join(hot, key, "left_anti")
     w = Window.partitionBy(key).orderBy(*_order_cols(order))
-    cold_out = cold.select(
-        "*",
-        F.row_number().over(w).alias("_seq"),
-        F.lag(carry).over(w).alias("_prev"),
-        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
-    )
+    if hot.limit(1).count() == 0:
+        return _plain(df, w, carry)
+
+    # Both paths read one checkpointed copy of the input (in the cluster's
+    # checkpoint folder), so the costly upstream work runs once and the
+    # lineage is cut.
+    checkpoint_root(spark)
+    flagged = df.join(hot.select(key, F.lit(True).alias("_hot")), key, "left").checkpoint()
+    cold_out = _plain(flagged.filter(F.col("_hot").isNull()).drop("_hot"), w, carry)
 
-    hot_rows = df.join(hot, key, "left_semi")
+    hot_rows = flagged.filter(F.col("_hot")).drop("_hot")
     n = slices or spark.sparkContext.defaultParallelism
     ranged = hot_rows.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id())
     wl = Window.partitionBy(key, "_slice").orderBy(*_order_cols(order))
