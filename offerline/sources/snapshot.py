@@ -64,10 +64,10 @@ def write_snapshot_files(records: DataFrame, target: str) -> DataFrame:
 
     ``records`` carries the ten snapshot fields plus ``run_id``,
     ``offer_seq`` (file order) and ``run_started_at``.  Runs without records
-    write nothing.  The manifest is itself written next to the files, which
+    write nothing, and records that belong to no run go to no file.  The manifest is itself written next to the files, which
     runs the job exactly once, and is returned as read back.
     """
-    rows = records.select(
+    rows = records.filter(F.col("run_id").isNotNull()).select(
         "run_id",
         snapshot_file_name(F.col("run_started_at")).alias("file_name"),
         "offer_seq",
