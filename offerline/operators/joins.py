@@ -16,5 +16,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     that many rows.  A larger side is returned unhinted, so Spark falls back
     to a shuffle join sized by AQE.
     """
+    return counted_broadcast(df, max_rows)[0]
+
+
+def counted_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, int]:
+    """:func:`bounded_broadcast` that also returns the rows counted (at most ``max_rows + 1``)."""
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return (F.broadcast(df) if n <= max_rows else df), n

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerline.operators.joins import bounded_broadcast
+from offerline.operators.joins import counted_broadcast
 from offerline.session import checkpoint_root
 
 DEFAULT_HOT_KEY_ROWS = 1_000_000
@@ -35,13 +35,14 @@ def _plain(df: DataFrame, w, carry: str) -> DataFrame:
     )
 
 
-def hot_keys(sample: DataFrame, key: str, hot_key_rows: int, fraction: float) -> DataFrame:
+def hot_keys(sample: DataFrame, key: str, hot_key_rows: int, fraction: float) -> tuple[DataFrame, int]:
     """Keys whose row count, estimated from a ``fraction`` sample, exceeds ``hot_key_rows``.
 
-    The result is size-checked before it is broadcast.
+    Returns the keys (size-checked before they are broadcast) and how many
+    there are (counted up to the broadcast limit).
     """
     estimate = sample.groupBy(key).agg((F.count(F.lit(1)) / F.lit(fraction)).alias("_n"))
-    return bounded_broadcast(estimate.filter(F.col("_n") > hot_key_rows).select(key), MAX_HOT_KEYS)
+    return counted_broadcast(estimate.filter(F.col("_n") > hot_key_rows).select(key), MAX_HOT_KEYS)
 
 
 def number_within_key(
@@ -49,15 +50,15 @@ def number_within_key(
     key: str,
     order: list[str],
     carry: str,
-    hot: DataFrame | None = None,
+    hot: tuple[DataFrame, int] | None = None,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
     sample_fraction: float = 0.01,
     slices: int | None = None,
 ) -> DataFrame:
     """Add ``_seq`` (1-based), ``_prev`` (``carry`` of the row before) and ``_last``.
 
-    ``order`` must make rows unique within a key.  ``hot`` lists the keys to
-    split; by default they are estimated from a ``sample_fraction`` sample of
+    ``order`` must make rows unique within a key.  ``hot`` is a
+    :func:`hot_keys` result naming the keys to split; by default they are estimated from a ``sample_fraction`` sample of
     ``df`` (pass a table from a cheaper upstream sample to avoid computing
     ``df`` twice).  A missed or falsely hot key only changes which path
     numbers it, never the numbers.
@@ -66,8 +67,9 @@ def number_within_key(
     if hot is None:
         sample = df.sample(fraction=sample_fraction, seed=17) if sample_fraction < 1 else df
         hot = hot_keys(sample, key, hot_key_rows, sample_fraction)
+    hot, n_hot = hot
     w = Window.partitionBy(key).orderBy(*_order_cols(order))
-    if hot.limit(1).count() == 0:
+    if n_hot == 0:
         return _plain(df, w, carry)
 
     # Both paths read one checkpointed copy of the input (in the cluster's

@@ -229,10 +229,14 @@ def upsert_deals(spark: SparkSession, data_dir: str, target: str | None = None)
 
     The merged table is written as a new complete version under ``target``;
     readers keep seeing the previous version until the new one is committed.
+    Files are range-clustered and sorted by (user_id, deal_id), so lookups
+    of one user's deals skip most row groups by their min/max statistics;
+    the deal id in the range key lets a hot user span several files.
     """
     merged = _current(spark, data_dir, F.current_timestamp())
+    clustered = merged.repartitionByRange("user_id", "deal_id").sortWithinPartitions("user_id", "deal_id")
     target = target or job_folder(spark, "deals")
-    path = write_version(merged, target)
+    path = write_version(clustered, target)
     return spark.read.parquet(path)
 
 
