@@ -308,6 +308,27 @@ def clean_deals(spark: SparkSession, data_dir: str, target: str | None = None) -
     return spark.read.parquet(target).select(*cols)
 
 
+def delivery_delay_by_retailer(spark: SparkSession, data_dir: str, late_seconds: int = 3600) -> DataFrame:
+    """How long each retailer's deal messages take from event time to the broker.
+
+    Over distinct keyed messages whose event time parses: message count,
+    approximate median and 90th-percentile delay in seconds, the maximum, and
+    the share more than ``late_seconds`` late.  Percentiles are sketches
+    (``percentile_approx``), so a retailer with a third of all messages costs
+    no more memory than any other.
+    """
+    msgs = M.keyed_messages(_envelopes(spark, data_dir), ["retailer", "original_timestamp"])
+    delay = (F.unix_micros("broker_time") - F.unix_micros(parse_event_time("original_timestamp"))) / F.lit(1e6)
+    d = msgs.select("retailer", delay.alias("delay")).filter(F.col("delay").isNotNull())
+    return d.groupBy("retailer").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.percentile_approx("delay", 0.5, 10000).alias("median_delay_s"),
+        F.percentile_approx("delay", 0.9, 10000).alias("p90_delay_s"),
+        F.max("delay").alias("max_delay_s"),
+        (F.count_if(F.col("delay") > late_seconds) / F.count(F.lit(1))).alias("late_share"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views under their own names) stating what
 # the jobs above return; the tests compare each job with its statement.

@@ -145,3 +145,27 @@ def test_snapshot_files_read_back_with_numeric_discounts(spark, sf001):
             "product_url", "scraped_at", "currency", "category"]
     expected = offers.to_snapshot(spark, sf001).select(*cols)
     assert_same_rows(rows_of_spark(back.select(*cols)), rows_of_spark(expected), cols)
+
+
+def test_delivery_delays_follow_the_rank_rule(spark, sf001):
+    from offerline.functions.times import parse_event_time
+
+    got = {r.retailer: r for r in topic.delivery_delay_by_retailer(spark, sf001).collect()}
+    msgs = topic.drop_keyless_messages(spark, sf001).join(
+        topic.replay_topic(spark, sf001).select("partition", "offset", "broker_time"), ["partition", "offset"]
+    )
+    d = msgs.select(
+        "retailer",
+        ((F.unix_micros("broker_time") - F.unix_micros(parse_event_time("original_timestamp"))) / 1e6).alias("d"),
+    ).filter("d is not null").toPandas()
+    assert set(got) == set(d["retailer"].where(d["retailer"].notna(), None))
+    for r, grp in d.groupby(d["retailer"].fillna("\\0")):
+        key = None if r == "\\0" else r
+        values = sorted(grp["d"])
+        n = len(values)
+        row = got[key]
+        assert row.messages == n and math.isclose(row.max_delay_s, values[-1])
+        assert math.isclose(row.late_share, sum(v > 3600 for v in values) / n)
+        slack = max(1, math.floor(0.01 * n))
+        ranks = [i + 1 for i, v in enumerate(values) if v == row.median_delay_s]
+        assert any(abs(k - math.ceil(0.5 * n)) <= slack for k in ranks)
