@@ -8,10 +8,16 @@ price cleaning, discounts, link resolution - is column expressions.
 
 from __future__ import annotations
 
+import sys
+
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerline.operators import html as _html
+from offerline.operators.html import grouped_fields, page_cards, ranked_fields
+
 from offerline.functions.prices import clean_price_text, discount_percent
 from offerline.operators.catalog import profile_names
 from offerline.operators.joins import bounded_broadcast
@@ -68,9 +74,17 @@ def pages_with_profiles(pages: DataFrame, profiles: DataFrame, exact: bool = Tru
     return pages.join(lookup, key == lookup["name_key"]).drop("name_key")
 
 
-def _summaries(batches):
-    from offerline.operators.html import page_cards
+def _ship_by_value() -> None:
+    """Pickle the HTML pass and its helpers by value.
+
+    Executors then need no installed copy of this package for the Arrow
+    pass; on a cluster that ships the package anyway this costs nothing.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cloudpickle.register_pickle_by_value(_html)
 
+
+def _summaries(batches):
     for batch in batches:
         d = batch.to_pydict()
         out = {"page_id": [], "retailer": [], "winning_rank": [], "cards": []}
@@ -84,8 +98,6 @@ def _summaries(batches):
 
 
 def _cards(batches):
-    from offerline.operators.html import page_cards
-
     for batch in batches:
         d = batch.to_pydict()
         out = {"page_id": [], "position": [], "selector": []}
@@ -106,8 +118,6 @@ def _fields_pass(compat: bool):
 
 
 def _fields(batches, compat=False):
-    from offerline.operators.html import grouped_fields, page_cards, ranked_fields
-
     keys = ["page_id", "run_id", "retailer", "style", "base_url", "keep_cap"]
     for batch in batches:
         d = batch.to_pydict()
@@ -134,12 +144,14 @@ def _fields(batches, compat=False):
 def page_card_summary(joined: DataFrame) -> DataFrame:
     """One row per page: winning selector rank and its number of matched cards."""
     cols = joined.select("page_id", F.col("profile_retailer").alias("retailer"), "html", "card_selectors")
+    _ship_by_value()
     return cols.mapInArrow(_summaries, PAGE_SUMMARY_SCHEMA)
 
 
 def matched_cards(joined: DataFrame) -> DataFrame:
     """One row per element the winning card selector matches, in document order."""
     cols = joined.select("page_id", "html", "card_selectors")
+    _ship_by_value()
     return cols.mapInArrow(_cards, CARD_SCHEMA)
 
 
@@ -153,6 +165,7 @@ def card_fields(joined: DataFrame, examine: bool = True, compat: bool = False) -
         "page_id", "run_id", F.col("profile_retailer").alias("retailer"), "html",
         *[c for c in PROFILE_COLUMNS if c != "examine_cap"], cap.alias("examine_cap"),
     )
+    _ship_by_value()
     return cols.mapInArrow(_fields_pass(compat), FIELD_SCHEMA)
 
 
