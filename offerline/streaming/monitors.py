@@ -128,9 +128,10 @@ def start_event_time_counts(
 
     The number of state-store partitions is fixed by the session's shuffle
     partitions when a stateful query first runs and is then kept in its
-    checkpoint.  ``state_partitions`` (default: the cluster's parallelism)
-    is applied for that first batch only, then the session setting is put
-    back.
+    checkpoint.  ``state_partitions`` is applied for that first batch only,
+    then the session setting is put back.  The state is small - one counter
+    per open hour window and retailer, expired by the watermark - so the
+    default is a quarter of the cluster's parallelism (at least 2).
     """
     counts = event_time_counts(read_topic_stream(spark, source), delay)
     writer = (
@@ -142,7 +143,7 @@ def start_event_time_counts(
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    spark.conf.set(key, str(state_partitions or max(2, spark.sparkContext.defaultParallelism // 4)))
     try:
         query = writer.start()
         while query.isActive and query.lastProgress is None:
