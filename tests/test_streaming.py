@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from offerline.operators import messages as M
@@ -25,11 +27,13 @@ def _batch_merge(spark, data_dir):
     return M.current_deals(stored, read_table(spark, data_dir, "deal_envelopes")).select(*COLS)
 
 
-def test_stream_equals_batch_merge(spark, sf0001):
-    table = _table(spark, sf0001)
-    I.run_until_drained(I.start_ingest(spark, table_source(sf0001), table, query_name="t_all", available_now=True))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_equals_batch_merge(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    table = _table(spark, data)
+    I.run_until_drained(I.start_ingest(spark, table_source(data), table, query_name="t_all", available_now=True))
     streamed = I.read_deal_table(spark, table).select(*COLS)
-    assert_same_rows(rows_of_spark(streamed), rows_of_spark(_batch_merge(spark, sf0001)), COLS)
+    assert_same_rows(rows_of_spark(streamed), rows_of_spark(_batch_merge(spark, data)), COLS)
 
 
 def test_rate_limited_batches_respect_cap_and_keep_result(spark, sf0001):
