@@ -8,7 +8,6 @@ ingest in ``offerline.streaming``.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

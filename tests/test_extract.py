@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from offerline.operators import extract as X
 from offerline.operators.html import parse_html, selector
