@@ -46,8 +46,15 @@ def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
+def _utc(v):
+    # Spark hands timestamps to Python as naive local times; make them UTC.
+    if isinstance(v, dt.datetime) and v.tzinfo is None:
+        return v.astimezone(dt.timezone.utc)
+    return v
+
+
 def rows_of_spark(df):
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
+    return [tuple(_norm(_utc(v)) for v in r) for r in df.collect()]
 
 
 def rows_of_sql(con, sql):
