@@ -52,6 +52,10 @@ class DealTable:
     def quarantine(self) -> str:
         return os.path.join(self.root, "quarantine")
 
+    @property
+    def compacted(self) -> str:
+        return os.path.join(self.root, "compacted")
+
     @property
     def checkpoints(self) -> str:
         return os.path.join(self.root, "_checkpoints")
@@ -134,19 +138,95 @@ class DealTableSink:
             batch.write.mode("overwrite").parquet(os.path.join(self.table.quarantine, f"batch_id={batch_id}"))
 
 
+def _resolve(candidates: DataFrame) -> DataFrame:
+    """Latest row per deal id by (from a message, broker time, partition, offset)."""
+    order = ["_from_message", "broker_time", "partition", "offset"]
+    return M.latest_by_key(candidates, "deal_id", order, LOG_COLUMNS + ["_from_message"])
+
+
+def _batch_ids(spark: SparkSession, table: DealTable) -> list[int]:
+    if not _exists(spark, table.log):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table.log)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("batch_id="):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def _latest_compaction(spark: SparkSession, table: DealTable) -> tuple[str, int] | None:
+    if not _exists(spark, table.compacted):
+        return None
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table.compacted)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("through=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            done.append((int(name.split("=", 1)[1]), st.getPath().toString()))
+    if not done:
+        return None
+    through, path = max(done)
+    return path, through
+
+
+def _candidates(spark: SparkSession, table: DealTable, upto: int | None = None) -> DataFrame:
+    """Every row that may be current: the newest compaction (or the base) and later log slices."""
+    compaction = _latest_compaction(spark, table)
+    if compaction is not None:
+        path, through = compaction
+        start = spark.read.parquet(path).select(*LOG_COLUMNS, "_from_message")
+    else:
+        through = 0
+        start = spark.read.parquet(table.base).select(
+            *DEAL_COLUMNS,
+            F.lit(None).cast("timestamp").alias("broker_time"),
+            F.lit(None).cast("int").alias("partition"),
+            F.lit(None).cast("long").alias("offset"),
+            F.lit(0).alias("_from_message"),
+        )
+    if not _exists(spark, table.log):
+        return start
+    logged = spark.read.parquet(table.log).filter(F.col("batch_id") >= through)
+    if upto is not None:
+        logged = logged.filter(F.col("batch_id") < upto)
+    return start.unionByName(logged.select(*LOG_COLUMNS, F.lit(1).alias("_from_message")))
+
+
 def read_deal_table(spark: SparkSession, table: DealTable) -> DataFrame:
     """The keyed deal table: base rows replaced by the latest logged message per id.
 
-    The latest log row per id wins by broker time, partition and offset
-    (a ``max_by`` that combines map-side); one full outer join with the
-    base keeps base rows whose id was never logged.
+    Reads the newest compaction (or the base) plus the log slices written
+    after it.  The latest message per id wins by broker time, partition and
+    offset (a ``max_by`` that combines map-side); ids never logged keep
+    their base row.
     """
-    base = spark.read.parquet(table.base).select(*DEAL_COLUMNS)
-    if not _exists(spark, table.log):
-        return base
-    logged = spark.read.parquet(table.log).select(*LOG_COLUMNS)
-    latest = M.latest_by_key(logged, "deal_id", M.LATEST_ORDER, DEAL_COLUMNS)
-    return M.prefer_latest(base, latest)
+    return _resolve(_candidates(spark, table)).select(*DEAL_COLUMNS)
+
+
+def compact_deal_table(spark: SparkSession, table: DealTable) -> str | None:
+    """Fold the log slices written so far into a new compacted version.
+
+    The version ``compacted/through=<n>`` holds one resolved row per deal id
+    with the position of the message it came from, so slices written later
+    (ids ``>= n``) still merge exactly.  Readers switch to it only once it is
+    committed; nothing is deleted.  Returns its path, or None when there is
+    nothing new to fold.
+    """
+    ids = _batch_ids(spark, table)
+    compaction = _latest_compaction(spark, table)
+    done = compaction[1] if compaction else 0
+    if not ids or ids[-1] + 1 <= done:
+        return None
+    through = ids[-1] + 1
+    path = os.path.join(table.compacted, f"through={through:012d}")
+    _resolve(_candidates(spark, table, upto=through)).write.mode("errorifexists").parquet(path)
+    return path
 
 
 def start_ingest(

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 
 import pytest
 
@@ -101,3 +102,23 @@ def test_upsert_twice_equals_once(spark, sf0001):
         M.current_deals(stored, env), M.keyed_messages(env, M.MESSAGE_COLUMNS), F.current_timestamp()
     ).select(*COLS)
     assert_same_rows(rows_of_spark(twice), rows_of_spark(once), COLS)
+
+
+def test_compaction_keeps_the_table_and_later_batches_merge(spark, sf0001):
+    table = _table(spark, sf0001)
+    env = read_table(spark, sf0001, "deal_envelopes")
+    source = stage_topic_chunks(env, os.path.join(table.root, "topic"), per_partition=30)
+    files = spark.read.parquet(os.path.join(table.root, "topic")).inputFiles()
+    source.max_files_per_trigger = max(1, len(files) // 3)
+    q = I.start_ingest(spark, source, table, query_name="t_compact", available_now=True)
+    while q.isActive and (q.lastProgress is None or q.lastProgress["batchId"] < 1):
+        time.sleep(0.05)
+    q.stop()
+    before = rows_of_spark(I.read_deal_table(spark, table).select(*COLS))
+    assert I.compact_deal_table(spark, table) is not None
+    assert_same_rows(rows_of_spark(I.read_deal_table(spark, table).select(*COLS)), before, COLS)
+    I.run_until_drained(I.start_ingest(spark, source, table, query_name="t_compact", available_now=True))
+    streamed = I.read_deal_table(spark, table).select(*COLS)
+    assert_same_rows(rows_of_spark(streamed), rows_of_spark(_batch_merge(spark, sf0001)), COLS)
+    I.compact_deal_table(spark, table)
+    assert_same_rows(rows_of_spark(I.read_deal_table(spark, table).select(*COLS)), rows_of_spark(streamed), COLS)
