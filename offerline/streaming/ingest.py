@@ -110,16 +110,25 @@ def batch_rows(batch: DataFrame) -> DataFrame:
     ).select(*LOG_COLUMNS)
 
 
+CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
+
+
 class DealTableSink:
     """``foreachBatch`` handler that upserts a micro-batch into a :class:`DealTable`.
 
     Each batch owns the slice ``log/batch_id=<id>``; a replay of the same
     batch after a failure rewrites only that slice, which this sink made.
+
+    With ``cassandra_options`` (keyspace and table of a table keyed on
+    deal_id) each batch's latest row per deal id is also appended through
+    the Cassandra connector, whose writes are upserts by primary key; that
+    path needs the connector on the classpath.
     """
 
-    def __init__(self, table: DealTable, transform=batch_rows):
+    def __init__(self, table: DealTable, transform=batch_rows, cassandra_options: dict | None = None):
         self.table = table
         self.transform = transform
+        self.cassandra_options = cassandra_options
 
     def slice_path(self, batch_id: int) -> str:
         return os.path.join(self.table.log, f"batch_id={batch_id}")
@@ -133,6 +142,10 @@ class DealTableSink:
         try:
             self.transform(counted).write.mode("overwrite").parquet(self.slice_path(batch_id))
             log.info("deal ingest batch %s: %s envelopes", batch_id, obs.get.get("envelopes"))
+            if self.cassandra_options:
+                written = batch.sparkSession.read.parquet(self.slice_path(batch_id)).select(*LOG_COLUMNS)
+                latest = M.latest_by_key(written, "deal_id", M.LATEST_ORDER, LOG_COLUMNS).select(*DEAL_COLUMNS)
+                latest.write.format(CASSANDRA_FORMAT).options(**self.cassandra_options).mode("append").save()
         except Exception:
             log.exception("deal ingest batch %s failed; quarantining it", batch_id)
             batch.write.mode("overwrite").parquet(os.path.join(self.table.quarantine, f"batch_id={batch_id}"))

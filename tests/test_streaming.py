@@ -122,3 +122,12 @@ def test_compaction_keeps_the_table_and_later_batches_merge(spark, sf0001):
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(_batch_merge(spark, sf0001)), COLS)
     I.compact_deal_table(spark, table)
     assert_same_rows(rows_of_spark(I.read_deal_table(spark, table).select(*COLS)), rows_of_spark(streamed), COLS)
+
+
+def test_missing_cassandra_connector_quarantines_and_goes_on(spark, sf0001):
+    """The connector is not installed here: its failed write must quarantine the batch."""
+    table = _table(spark, sf0001)
+    sink = I.DealTableSink(table, cassandra_options={"keyspace": "deals_ks", "table": "deals"})
+    q = I.start_ingest(spark, table_source(sf0001), table, query_name="t_cass", available_now=True, sink=sink)
+    I.run_until_drained(q)
+    assert spark.read.parquet(table.quarantine).count() == read_table(spark, sf0001, "deal_envelopes").count()
