@@ -1,6 +1,6 @@
 """JSON encoding and decoding of deal messages.
 
-Decoding follows the topic's contract: the UTF-8 value must be one JSON
+Decoding follows the topic's message format: the UTF-8 value must be one JSON
 object; field names are case-sensitive; ``price`` must be a JSON number;
 the other seven fields are text (a JSON number becomes its text); unknown
 fields are ignored and absent ones are NULL.  Spark's ``from_json`` in
