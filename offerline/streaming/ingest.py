@@ -134,9 +134,9 @@ class DealTableSink:
         return os.path.join(self.table.log, f"batch_id={batch_id}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            log.info("deal ingest batch %s: empty, skipped", batch_id)
-            return
+        # Spark plans no micro-batch when no new data arrived, so empty
+        # batches never reach the sink; the batch is read exactly once (the
+        # envelope count rides along as an observation of the write).
         obs = Observation(f"deal_ingest_{batch_id}")
         counted = batch.observe(obs, F.count(F.lit(1)).alias("envelopes"))
         try:

@@ -131,3 +131,13 @@ def test_missing_cassandra_connector_quarantines_and_goes_on(spark, sf0001):
     q = I.start_ingest(spark, table_source(sf0001), table, query_name="t_cass", available_now=True, sink=sink)
     I.run_until_drained(q)
     assert spark.read.parquet(table.quarantine).count() == read_table(spark, sf0001, "deal_envelopes").count()
+
+
+def test_batch_stats_account_for_every_envelope(spark, sf0001):
+    from offerline.plans import streams
+
+    stats = streams.ingest_batch_stats(spark, sf0001).orderBy("batch_id").collect()
+    assert [r.batch_id for r in stats] == list(range(len(stats)))
+    assert sum(r.input_rows for r in stats) == read_table(spark, sf0001, "deal_envelopes").count()
+    assert all(0 <= r.rows_written <= r.input_rows for r in stats)
+    assert not any(r.query_active for r in stats)
