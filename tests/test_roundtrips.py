@@ -169,3 +169,14 @@ def test_delivery_delays_follow_the_rank_rule(spark, sf001):
         slack = max(1, math.floor(0.01 * n))
         ranks = [i + 1 for i, v in enumerate(values) if v == row.median_delay_s]
         assert any(abs(k - math.ceil(0.5 * n)) <= slack for k in ranks)
+
+
+def test_rejected_deals_are_stored_apart(spark, sf001):
+    target = tempfile.mkdtemp(prefix="clean-")
+    out = os.path.join(target, "deals")
+    rows = topic.clean_deals(spark, sf001, out)
+    kept = spark.read.parquet(os.path.join(out, "status=kept"))
+    rejected = spark.read.parquet(os.path.join(out, "status=rejected"))
+    assert kept.filter("reject_reason IS NOT NULL").count() == 0
+    assert rejected.filter("reject_reason IS NULL").count() == 0
+    assert kept.count() + rejected.count() == rows.count() == read_table(spark, sf001, "stored_deals").count()
