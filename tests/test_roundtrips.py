@@ -180,3 +180,17 @@ def test_rejected_deals_are_stored_apart(spark, sf001):
     assert kept.filter("reject_reason IS NOT NULL").count() == 0
     assert rejected.filter("reject_reason IS NULL").count() == 0
     assert kept.count() + rejected.count() == rows.count() == read_table(spark, sf001, "stored_deals").count()
+
+
+def test_oversized_messages_are_skipped_and_counted(spark, sf001):
+    from offerline.sources.topic_sink import append_messages, read_envelope_folder
+
+    msgs = offers.to_deal_messages(spark, sf001).drop("offer_seq")
+    target = tempfile.mkdtemp(prefix="topic-small-")
+    sizes = msgs.select(F.octet_length(F.to_json(F.struct(*msgs.columns), {"ignoreNullFields": "false"})).alias("n"))
+    limit = int(sizes.approxQuantile("n", [0.5], 0.0)[0])
+    counts = append_messages(msgs, target, max_bytes=limit)
+    written = read_envelope_folder(spark, target)
+    assert counts["skipped"] > 0 and counts["sent"] + counts["skipped"] == msgs.count()
+    assert written.count() == counts["sent"]
+    assert written.filter(F.octet_length("value") > limit).count() == 0
