@@ -51,15 +51,16 @@ def known_secrets(text: str) -> list[tuple[int, int, str, str]]:
 
 
 def other_tokens(text: str, secrets: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str]]:
-    """Long tokens that hold a digit and touch none of the known secrets."""
+    """Long tokens of letters and digits that touch none of the known secrets."""
     found = []
     for m in TOKEN.finditer(text) if _has_digit(text) else ():
-        if _has_digit(m[0]) and not any(s[0] < m.end() and m.start() < s[1] for s in secrets):
+        if _has_digit(m[0]) and _has_letter(m[0]) and not any(s[0] < m.end() and m.start() < s[1] for s in secrets):
             found.append((m.start(), m.end(), m[0]))
     return found
 
 
 _has_digit = re.compile(r"[0-9]").search
+_has_letter = re.compile(r"[A-Za-z]").search
 
 
 def char_class(char: str) -> str:
