@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from offerline.llm.common import words
 
-SAMPLES = 16
+SAMPLES = 32
 # Gamma variates are read from a table of so many quantiles.
 QUANTILES = 1 << 12
 # Rows that are put in order together, and the most such parts.
