@@ -125,8 +125,9 @@ def in_sequence(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     ).withColumn("part", F.coalesce(F.col("part").cast("int"), F.lit(len(splits)))).drop("at")
     # The first text of each part follows the last one of the part before.
     sizes = dealt.groupBy("part").agg(F.count("*").alias("n"), F.min("key").alias("first_key"))
+    first_keys = F.broadcast(sizes.select("part", F.col("first_key").alias("key")))  # at most MOST_PARTS rows
     heads = (
-        dealt.join(sizes.select("part", F.col("first_key").alias("key")), ["part", "key"])
+        dealt.join(first_keys, ["part", "key"])
         .groupBy("part").agg(F.min("text").alias("head"))
     )
     lonely = dealt.where("key is null").groupBy("part").agg(F.min("text").alias("null_head"))
