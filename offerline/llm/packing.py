@@ -63,6 +63,12 @@ class WordTokenizer:
         self._ids: dict[bytes, bytes] = {}
 
     def _learn(self, words: list[bytes]) -> None:
+        # A word of plain letters needs none of the tokeniser's preparation, only its merges.
+        merge = self._tokenizer.model.tokenize
+        for word in words:
+            if word.isalpha():
+                self._ids[word] = np.asarray([t.id for t in merge(word.lower().decode())], "<u4").tobytes()
+        words = [w for w in words if not w.isalpha()]
         texts = [w.decode() for w in words]
         for word, found in zip(words, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             self._ids[word] = np.asarray(found.ids, "<u4").tobytes()
