@@ -18,7 +18,9 @@ from offerline.schemas import DEAL_MESSAGE, MESSAGE_FIELDS
 
 CORRUPT = "_corrupt_record"
 _DECODE_SCHEMA = StructType(DEAL_MESSAGE.fields + [StructField(CORRUPT, StringType())])
-_DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+# Forms that Spark's parser accepts by default although they are not JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **_STRICT}
 
 
 def _col(c) -> Column:
@@ -36,8 +38,13 @@ def decode_message(text) -> Column:
 
 
 def is_json_object(text) -> Column:
-    """True when the text is one well-formed JSON object."""
-    return F.json_object_keys(_col(text)).isNotNull()
+    """True when the text is one well-formed JSON object and nothing else."""
+    return F.from_json(_col(text), "map<string,string>", _STRICT).isNotNull() & is_one_value(text)
+
+
+def is_one_value(text) -> Column:
+    """True when the text is exactly one JSON value: the parser itself stops after the first."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1, F.lit(False))
 
 
 def encode_message(*cols) -> Column:

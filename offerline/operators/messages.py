@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerline.functions.json_codec import CORRUPT, decode_message, is_json_object, value_text
+from offerline.functions.json_codec import CORRUPT, decode_message, is_json_object, is_one_value, value_text
 from offerline.functions.text import is_blank
 from offerline.schemas import DEAL_COLUMNS
 
@@ -58,6 +58,7 @@ def decode_envelopes(envelopes: DataFrame, keep_value: bool = False) -> DataFram
     bad_text = (
         F.col("value").isNull()
         | d.isNull()
+        | ~is_one_value(value_text("value"))
         | (d[CORRUPT].isNotNull() & ~is_json_object(value_text("value")))
     )
     fields = [

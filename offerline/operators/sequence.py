@@ -1,107 +1,49 @@
-"""Numbering rows within a key when a key may be too large for one task.
+"""Numbering rows within a key of any size.
 
 A window ``partitionBy(key).orderBy(...)`` sends every row of a key to one
-task.  Keys with more than ``hot_key_rows`` rows are instead range-partitioned
-on ``(key, order...)`` so that one key spans many tasks; each task numbers
-its slice, and a small per-(key, slice) summary gives every slice its
-starting number and the value carried over from the slice before it.
-Ordinary keys keep the plain window.
+task.  Here rows are range-partitioned on ``(key, order...)``, so a large key
+spans several tasks.  Each task numbers its slice, and a small summary per
+key and slice gives every slice its starting number and the value carried
+over from the slice before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerline.operators.joins import counted_broadcast
-from offerline.session import checkpoint_root
+from offerline.session import job_folder
 
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-# Hot keys are listed and broadcast; at most this many (each holds more than
-# ``hot_key_rows`` rows, so the list is bounded by the data size).
-MAX_HOT_KEYS = 10_000
 
-
-def _order_cols(order: list[str]) -> list[Column]:
-    return [F.col(c) for c in order]
-
-
-def _plain(df: DataFrame, w, carry: str) -> DataFrame:
-    return df.select(
-        "*",
-        F.row_number().over(w).alias("_seq"),
-        F.lag(carry).over(w).alias("_prev"),
-        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
-    )
-
-
-def hot_keys(sample: DataFrame, key: str, hot_key_rows: int, fraction: float) -> tuple[DataFrame, int]:
-    """Keys whose row count, estimated from a ``fraction`` sample, exceeds ``hot_key_rows``.
-
-    Returns the keys (size-checked before they are broadcast) and how many
-    there are (counted up to the broadcast limit).
-    """
-    estimate = sample.groupBy(key).agg((F.count(F.lit(1)) / F.lit(fraction)).alias("_n"))
-    return counted_broadcast(estimate.filter(F.col("_n") > hot_key_rows).select(key), MAX_HOT_KEYS)
-
-
-def number_within_key(
-    df: DataFrame,
-    key: str,
-    order: list[str],
-    carry: str,
-    hot: tuple[DataFrame, int] | None = None,
-    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-    sample_fraction: float = 0.01,
-    slices: int | None = None,
-) -> DataFrame:
+def number_within_key(df: DataFrame, key: str, order: list[str], carry: str, slices: int | None = None) -> DataFrame:
     """Add ``_seq`` (1-based), ``_prev`` (``carry`` of the row before) and ``_last``.
 
-    ``order`` must make rows unique within a key.  ``hot`` is a
-    :func:`hot_keys` result naming the keys to split; by default they are estimated from a ``sample_fraction`` sample of
-    ``df`` (pass a table from a cheaper upstream sample to avoid computing
-    ``df`` twice).  A missed or falsely hot key only changes which path
-    numbers it, never the numbers.
+    ``order`` must make rows unique within a key.  The sliced rows are written
+    once to the checkpoint folder and both the numbering and the summary read
+    that copy, so they always agree on which slice a row is in.
     """
     spark = df.sparkSession
-    if hot is None:
-        sample = df.sample(fraction=sample_fraction, seed=17) if sample_fraction < 1 else df
-        hot = hot_keys(sample, key, hot_key_rows, sample_fraction)
-    hot, n_hot = hot
-    w = Window.partitionBy(key).orderBy(*_order_cols(order))
-    if n_hot == 0:
-        return _plain(df, w, carry)
-
-    # Both paths read one checkpointed copy of the input (in the cluster's
-    # checkpoint folder), so the costly upstream work runs once and the
-    # lineage is cut.
-    checkpoint_root(spark)
-    flagged = df.join(hot.select(key, F.lit(True).alias("_hot")), key, "left").checkpoint()
-    cold_out = _plain(flagged.filter(F.col("_hot").isNull()).drop("_hot"), w, carry)
-
-    hot_rows = flagged.filter(F.col("_hot")).drop("_hot")
-    n = slices or spark.sparkContext.defaultParallelism
-    ranged = hot_rows.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id())
-    wl = Window.partitionBy(key, "_slice").orderBy(*_order_cols(order))
-    local = ranged.select(
-        "*", F.row_number().over(wl).alias("_lseq"), F.lag(carry).over(wl).alias("_lprev")
-    )
-    per_slice = local.groupBy(key, "_slice").agg(
-        F.count(F.lit(1)).alias("_sn"),
-        F.max_by(F.col(carry), F.struct(*_order_cols(order))).alias("_slast"),
+    ranged = df.repartitionByRange(slices, key, *order) if slices else df.repartitionByRange(key, *order)
+    path = job_folder(spark, "numbered_slices")
+    ranged.withColumn("_slice", F.spark_partition_id()).write.parquet(path)
+    sliced = spark.read.parquet(path)
+    within = Window.partitionBy(key, "_slice").orderBy(*order)
+    local = sliced.select("*", F.row_number().over(within).alias("_n"), F.lag(carry).over(within).alias("_before"))
+    sizes = sliced.groupBy(key, "_slice").agg(
+        F.count(F.lit(1)).alias("_size"), F.max_by(F.col(carry), F.struct(*order)).alias("_carried")
     )
-    ws = Window.partitionBy(key).orderBy("_slice")
-    summary = per_slice.select(
+    along = Window.partitionBy(key).orderBy("_slice")
+    summary = sizes.select(
         key,
         "_slice",
-        F.coalesce(F.sum("_sn").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"),
-        F.lag("_slast").over(ws).alias("_carry_in"),
-        F.sum("_sn").over(Window.partitionBy(key)).alias("_total"),
+        F.coalesce(F.sum("_size").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"),
+        F.lag("_carried").over(along).alias("_carry_in"),
+        F.sum("_size").over(Window.partitionBy(key)).alias("_total"),
     )
-    hot_out = local.join(summary, [key, "_slice"]).select(
+    seq = F.col("_base") + F.col("_n")
+    return local.join(summary, [key, "_slice"]).select(
         *df.columns,
-        (F.col("_base") + F.col("_lseq")).cast("int").alias("_seq"),
-        F.when(F.col("_lseq") == 1, F.col("_carry_in")).otherwise(F.col("_lprev")).alias("_prev"),
-        ((F.col("_base") + F.col("_lseq")) == F.col("_total")).alias("_last"),
+        seq.cast("int").alias("_seq"),
+        F.when(F.col("_n") == 1, F.col("_carry_in")).otherwise(F.col("_before")).alias("_prev"),
+        (seq == F.col("_total")).alias("_last"),
     )
-    return cold_out.unionByName(hot_out)

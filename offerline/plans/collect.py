@@ -15,7 +15,8 @@ from offerline.sources.tables import profiles, read_table
 from offerline.sources.topic_sink import append_messages
 
 # Collected offers are numbered page by page: page_id * OFFER_SEQ_STRIDE + position.
-OFFER_SEQ_STRIDE = 1000
+# The stride is far above the cards that markup of a readable size can hold.
+OFFER_SEQ_STRIDE = 1 << 20
 
 
 def _pages(spark, data_dir, exact):

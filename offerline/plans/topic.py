@@ -16,7 +16,7 @@ from offerline.functions.json_codec import value_text
 from offerline.functions.text import discount_value, is_blank
 from offerline.functions.times import parse_event_time, utc_literal
 from offerline.operators import messages as M
-from offerline.operators.sequence import DEFAULT_HOT_KEY_ROWS, hot_keys, number_within_key
+from offerline.operators.sequence import number_within_key
 from offerline.session import job_folder
 from offerline.sources.tables import read_table
 from offerline.sources.versioned import write_version
@@ -81,25 +81,19 @@ def approx_distinct_users_per_retailer(spark: SparkSession, data_dir: str) -> Da
     )
 
 
-def deal_version_history(
-    spark: SparkSession, data_dir: str, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS, sample_fraction: float = 0.01
-) -> DataFrame:
+def deal_version_history(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Every version of each deal id, numbered by broker time, with the previous price.
 
-    A deal id with more than ``hot_key_rows`` versions (the empty id, say)
-    is numbered across many tasks instead of one.
+    A deal id with very many versions (the empty id, say) is numbered across
+    several tasks.
     """
-    env = _envelopes(spark, data_dir)
-    msgs = M.keyed_messages(env, ["deal_id", "price"])
-    # Hot ids are estimated on a sample of raw envelopes, before the de-duplicating shuffle.
-    raw = env.sample(fraction=sample_fraction, seed=17) if sample_fraction < 1 else env
-    hot = hot_keys(M.keyed(M.decode_envelopes(raw)).select("deal_id"), "deal_id", hot_key_rows, sample_fraction)
+    msgs = M.keyed_messages(_envelopes(spark, data_dir), ["deal_id", "price"])
     numbered = number_within_key(
         msgs.select("deal_id", "broker_time", "partition", "offset", "price"),
         "deal_id",
         ["broker_time", "partition", "offset"],
         "price",
-        hot=hot,
+        slices,
     )
     return numbered.select(
         "deal_id",
@@ -151,17 +145,9 @@ def normalize_event_times(spark: SparkSession, data_dir: str, now: dt.datetime =
 
 
 def preview_deals(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """A handful of distinct keyed messages for a quick look.
-
-    Looks at a bounded head of the topic first and only falls back to a full
-    de-duplication when that head holds fewer than ``n`` distinct messages.
-    """
+    """A handful of distinct keyed messages for a quick look."""
     cols = ["deal_id", "user_id", "item", "retailer", "price"]
-    env = _envelopes(spark, data_dir)
-    head = M.keyed_messages(env.limit(max(1000, 200 * n)), cols)
-    if head.limit(n).count() >= n:
-        return head.select(*cols).limit(n)
-    return M.keyed_messages(env, cols).select(*cols).limit(n)
+    return M.keyed_messages(_envelopes(spark, data_dir), cols).select(*cols).limit(n)
 
 
 def message_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` from the session (or the context's
     checkpoint dir).  When neither is set, creates a private folder and
-    registers it, which is only appropriate for local runs.
+    registers it on a local master; on a cluster it is an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
@@ -39,6 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="offerline-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set(CHECKPOINT_CONF, root)

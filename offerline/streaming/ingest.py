@@ -52,6 +52,10 @@ class DealTable:
     def quarantine(self) -> str:
         return os.path.join(self.root, "quarantine")
 
+    @property
+    def batches(self) -> str:
+        return os.path.join(self.root, "batches")
+
     @property
     def compacted(self) -> str:
         return os.path.join(self.root, "compacted")
@@ -141,7 +145,10 @@ class DealTableSink:
         counted = batch.observe(obs, F.count(F.lit(1)).alias("envelopes"))
         try:
             self.transform(counted).write.mode("overwrite").parquet(self.slice_path(batch_id))
-            log.info("deal ingest batch %s: %s envelopes", batch_id, obs.get.get("envelopes"))
+            envelopes = int(obs.get["envelopes"])
+            log.info("deal ingest batch %s: %s envelopes", batch_id, envelopes)
+            read = batch.sparkSession.range(1).select(F.lit(envelopes).cast("long").alias("input_rows"))
+            read.write.mode("overwrite").parquet(os.path.join(self.table.batches, f"batch_id={batch_id}"))
             if self.cassandra_options:
                 written = batch.sparkSession.read.parquet(self.slice_path(batch_id)).select(*LOG_COLUMNS)
                 latest = M.latest_by_key(written, "deal_id", M.LATEST_ORDER, LOG_COLUMNS).select(*DEAL_COLUMNS)
@@ -277,8 +284,12 @@ def run_until_drained(query) -> None:
         raise RuntimeError(f"stream {query.name} failed: {err}")
 
 
-def batch_stats(spark: SparkSession, query) -> DataFrame:
-    """Per micro-batch of ``query``: id, input rows, and whether the query is alive."""
-    alive = bool(query.isActive)
-    rows = [(int(p["batchId"]), int(p["numInputRows"]), alive) for p in query.recentProgress]
-    return spark.createDataFrame(rows, "batch_id long, input_rows long, query_active boolean")
+def batch_stats(spark: SparkSession, table: DealTable, query) -> DataFrame:
+    """Every micro-batch the sink has stored: id, input rows, and whether ``query`` is alive now.
+
+    Read from what each batch wrote, since a query itself remembers only its
+    latest batches.
+    """
+    schema = "input_rows long, batch_id long"
+    stored = spark.read.schema(schema).parquet(table.batches) if _exists(spark, table.batches) else spark.createDataFrame([], schema)
+    return stored.select("batch_id", "input_rows", F.lit(bool(query.isActive)).alias("query_active"))

@@ -18,6 +18,7 @@ from offerline.functions.times import parse_event_time
 from offerline.operators import messages as M
 from offerline.streaming.source import TopicSource, read_topic_stream
 
+# Columns of the hot-deal sink; with the topic they name an envelope.
 HOT_COLUMNS = ["partition", "offset", "deal_id", "user_id", "item", "retailer", "price", "discount", "original_timestamp"]
 
 
@@ -36,31 +37,23 @@ class SliceSink:
 def hot_messages(batch: DataFrame, min_discount: float = 20.0) -> DataFrame:
     """Keyed messages of a batch with a discount of at least ``min_discount``."""
     msgs = M.keyed_messages(batch, M.MESSAGE_COLUMNS)
-    return msgs.filter(discount_value("discount") >= min_discount).select(*HOT_COLUMNS)
+    return msgs.filter(discount_value("discount") >= min_discount).select("topic", *HOT_COLUMNS)
 
 
-def flow_partials(batch: DataFrame) -> DataFrame:
-    """Per batch: messages, price sum and price count per retailer, broker hour and deal id.
-
-    Keeping the deal id in the partial key lets the final roll-up count
-    distinct deals across batches exactly.
-    """
+def flow_messages(batch: DataFrame) -> DataFrame:
+    """Per batch: position, retailer, broker hour, deal id and price of its keyed messages."""
     msgs = M.keyed_messages(batch, ["deal_id", "retailer", "price"])
-    return msgs.groupBy(
-        "retailer", F.date_trunc("hour", "broker_time").alias("window_start"), "deal_id"
-    ).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum("price").alias("price_sum"),
-        F.count("price").alias("price_n"),
+    return msgs.select(
+        *M.POSITION, "retailer", F.date_trunc("hour", "broker_time").alias("window_start"), "deal_id", "price"
     )
 
 
-def flow_rollup(partials: DataFrame) -> DataFrame:
-    """Final hourly table from the per-batch partials."""
-    return partials.groupBy("retailer", "window_start").agg(
-        F.sum("messages").cast("long").alias("messages"),
+def flow_rollup(messages: DataFrame) -> DataFrame:
+    """Final hourly table; an envelope captured in several batches counts once."""
+    return messages.dropDuplicates(M.POSITION).groupBy("retailer", "window_start").agg(
+        F.count(F.lit(1)).alias("messages"),
         F.countDistinct("deal_id").alias("deals"),
-        (F.sum("price_sum") / F.sum("price_n")).alias("avg_price"),
+        F.avg("price").alias("avg_price"),
     ).select(
         "retailer",
         "window_start",
@@ -71,6 +64,13 @@ def flow_rollup(partials: DataFrame) -> DataFrame:
     )
 
 
+def read_slices(spark: SparkSession, root: str, empty: DataFrame) -> DataFrame:
+    """All slices under ``root``; ``empty`` when no batch ever arrived."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    arrived = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+    return spark.read.parquet(root) if arrived else empty
+
+
 def start_sink(stream: DataFrame, sink, name: str, checkpoint: str, available_now: bool, trigger: str | None):
     writer = stream.writeStream.foreachBatch(sink).queryName(name).option("checkpointLocation", checkpoint)
     if available_now:

@@ -29,12 +29,12 @@ def test_job_matches_sql(spark, sf001, job, sql):
 
 
 def test_version_history_split_across_tasks_matches_sql(spark, sf001):
-    """Every deal id forced onto the hot path (numbered across slices)."""
-    df = T.deal_version_history(spark, sf001, hot_key_rows=0, sample_fraction=1.0)
+    """Many slices: most deal ids with several versions span two."""
+    df = T.deal_version_history(spark, sf001, slices=40)
     assert_same_rows(rows_of_spark(df), rows_of_sql(duck(sf001), T.DEAL_VERSION_HISTORY_SQL), df.columns)
 
 
-def test_version_history_hot_empty_id(spark, sf001):
-    """Only the empty deal id is hot: its versions are numbered across slices."""
-    df = T.deal_version_history(spark, sf001, hot_key_rows=20, sample_fraction=1.0)
+def test_version_history_in_few_slices(spark, sf001):
+    """Few slices: only ids at their edges are divided."""
+    df = T.deal_version_history(spark, sf001, slices=3)
     assert_same_rows(rows_of_spark(df), rows_of_sql(duck(sf001), T.DEAL_VERSION_HISTORY_SQL), df.columns)
