@@ -39,7 +39,8 @@ def decode_message(text) -> Column:
 
 def is_json_object(text) -> Column:
     """True when the text is one well-formed JSON object and nothing else."""
-    return F.from_json(_col(text), "map<string,string>", _STRICT).isNotNull() & is_one_value(text)
+    strict = F.try_parse_json(_col(text)).isNotNull()
+    return strict & F.json_object_keys(_col(text)).isNotNull() & is_one_value(text)
 
 
 def is_one_value(text) -> Column:
