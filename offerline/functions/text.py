@@ -21,6 +21,11 @@ def discount_text_number(c) -> Column:
     return F.when(num != "", num)
 
 
+def discount_number(c) -> Column:
+    """:func:`discount_value` as an exact decimal, for comparing scores without rounding."""
+    return discount_text_number(c).try_cast("decimal(24,10)")
+
+
 def discount_value(c) -> Column:
     """Numeric discount of a snapshot or message discount text.
 

@@ -19,6 +19,7 @@ from offerline.operators import html as _html
 from offerline.operators.html import grouped_fields, page_cards, ranked_fields
 
 from offerline.functions.prices import clean_price_text, discount_percent
+from offerline.functions.text import limit_title
 from offerline.operators.catalog import profile_names
 from offerline.operators.joins import bounded_broadcast
 from offerline.operators.offers import resolve_link
@@ -42,6 +43,8 @@ FIELD_SCHEMA = (
     "page_id long, run_id long, retailer string, style string, base_url string, keep_cap int, "
     "position int, title string, price_text string, old_price_text string, link string"
 )
+# With page rows: each page also gives a row at position 0 with its number of cards.
+AUDIT_SCHEMA = FIELD_SCHEMA + ", cards int, no_cards_reason string"
 _ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
 
@@ -53,6 +56,7 @@ def _arrow_schema(ddl: str) -> pa.Schema:
 _SUMMARY_ARROW = _arrow_schema(PAGE_SUMMARY_SCHEMA)
 _CARD_ARROW = _arrow_schema(CARD_SCHEMA)
 _FIELD_ARROW = _arrow_schema(FIELD_SCHEMA)
+_AUDIT_ARROW = _arrow_schema(AUDIT_SCHEMA)
 
 
 def pages_with_profiles(pages: DataFrame, profiles: DataFrame, exact: bool = True) -> DataFrame:
@@ -110,20 +114,26 @@ def _cards(batches):
         yield pa.RecordBatch.from_pydict(out, schema=_CARD_ARROW)
 
 
-def _fields_pass(compat: bool):
+def _fields_pass(compat: bool = False, page_rows: bool = False):
     def run(batches):
-        return _fields(batches, compat)
+        return _fields(batches, compat, page_rows)
 
     return run
 
 
-def _fields(batches, compat=False):
+def _fields(batches, compat, page_rows):
     keys = ["page_id", "run_id", "retailer", "style", "base_url", "keep_cap"]
+    schema = _AUDIT_ARROW if page_rows else _FIELD_ARROW
     for batch in batches:
         d = batch.to_pydict()
-        out = {k: [] for k in keys + ["position", "title", "price_text", "old_price_text", "link"]}
+        out = {name: [] for name in schema.names}
         for i in range(batch.num_rows):
-            _, _, _, cards = page_cards(d["html"][i], d["card_selectors"][i], d["examine_cap"][i])
+            _, _, found, cards = page_cards(d["html"][i], d["card_selectors"][i], d["examine_cap"][i])
+            if page_rows:
+                page = {k: d[k][i] for k in keys} | {"position": 0, "cards": found}
+                page["no_cards_reason"] = None if found else d["no_cards_reason"][i]
+                for name, values in out.items():
+                    values.append(page.get(name))
             for pos, card in enumerate(cards, start=1):
                 if d["style"][i] == "grouped":
                     f = grouped_fields(
@@ -138,7 +148,10 @@ def _fields(batches, compat=False):
                 out["position"].append(pos)
                 for k, v in f.items():
                     out[k].append(v)
-        yield pa.RecordBatch.from_pydict(out, schema=_FIELD_ARROW)
+                if page_rows:
+                    out["cards"].append(None)
+                    out["no_cards_reason"].append(None)
+        yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
 def page_card_summary(joined: DataFrame) -> DataFrame:
@@ -169,6 +182,43 @@ def card_fields(joined: DataFrame, examine: bool = True, compat: bool = False) -
     return cols.mapInArrow(_fields_pass(compat), FIELD_SCHEMA)
 
 
+def page_audit(pages: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every page and every examined card, with why it gave nothing.
+
+    One row per page at position 0, with its number of ``cards`` before any
+    cap, and one per card up to the examine cap.  ``reason`` is null where
+    there were cards or the card is an offer.  Each page is parsed once.
+    """
+    p = profiles.select(F.col("retailer").alias("profile_retailer"), *PROFILE_COLUMNS)
+    joined = spread_for_cpu(pages).join(
+        bounded_broadcast(p), pages["retailer"] == p["profile_retailer"], "left"
+    )
+    reason = (
+        F.when(F.col("html").isNull(), "not_fetched")
+        .when(F.col("profile_retailer").isNull(), "unknown_retailer")
+        .when(F.col("http_status") != 200, "http_error")
+        .otherwise("no_cards")
+    )
+    cols = joined.select("page_id", "run_id", "retailer", "html", *PROFILE_COLUMNS, reason.alias("no_cards_reason"))
+    _ship_by_value()
+    rows = cols.mapInArrow(_fields_pass(page_rows=True), AUDIT_SCHEMA)
+    return rows.select(
+        "page_id",
+        "run_id",
+        "retailer",
+        "position",
+        "keep_cap",
+        "cards",
+        F.when(F.col("position") == 0, F.col("no_cards_reason")).otherwise(card_fault()).alias("reason"),
+    )
+
+
+def card_fault() -> Column:
+    """Why a card is no offer: ``no_title``, ``no_price``, or null for a good card."""
+    price_ok = F.coalesce(F.col("price_text").rlike(r"\p{Nd}"), F.lit(False))
+    return F.when(~_title_ok(), "no_title").when(~price_ok, "no_price")
+
+
 def _title_ok() -> Column:
     length = F.char_length(F.col("title"))
     return F.when(F.col("style") == "grouped", length >= 3).otherwise(length > 3) & F.col("title").isNotNull()
@@ -177,27 +227,26 @@ def _title_ok() -> Column:
 def validated_offers(cards: DataFrame) -> DataFrame:
     """Cards -> offers: clean prices, discount, absolute link and validity.
 
-    Grouped cards need a title of at least 3 characters and a price that
-    cleans to a number; ranked cards a title longer than 3 characters and a
-    price text holding a digit.  The discount is derived from the old price
-    where the style has one.
+    Grouped cards need a title of at least 3 characters, ranked cards a
+    longer one, and both a price text holding a digit.  Titles and links are
+    cut to the lengths a deal message allows.  The discount is derived from
+    the old price where the style has one.
     """
     price = clean_price_text("price_text")
     old = F.when(F.col("old_price_text").isNotNull(), clean_price_text("old_price_text"))
     pct = discount_percent(old, price)
-    valid = _title_ok() & F.col("price_text").isNotNull() & (price != "N/A")
     return cards.select(
         "page_id",
         "run_id",
         "retailer",
         "position",
         "keep_cap",
-        F.col("title").alias("item"),
+        limit_title("title").alias("item"),
         price.alias("price"),
         old.alias("original_price"),
         F.coalesce(resolve_link(F.col("link"), F.col("base_url")), F.lit("")).alias("url"),
         F.coalesce(F.concat(pct.cast("string"), F.lit("%")), F.lit("N/A")).alias("discount"),
-        valid.alias("valid"),
+        card_fault().isNull().alias("valid"),
     )
 
 

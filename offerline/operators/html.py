@@ -187,6 +187,17 @@ class Selector:
 _SELECTOR_CACHE: dict[str, Selector] = {}
 
 
+def usable_selectors(texts) -> list[Selector]:
+    """The selectors of a profile field; one that cannot be parsed is left out, as if it matched nothing."""
+    out = []
+    for text in texts or []:
+        try:
+            out.append(selector(text))
+        except ValueError:
+            continue
+    return out
+
+
 def selector(text: str) -> Selector:
     s = _SELECTOR_CACHE.get(text)
     if s is None:
@@ -220,24 +231,24 @@ def ranked_fields(card: Element, title_sel, price_sel, link_sel, compat: bool =
     the last one seen is used anyway.
     """
     title = price = link = None
-    for s in title_sel or []:
-        e = selector(s).first(card)
+    for s in usable_selectors(title_sel):
+        e = s.first(card)
         if e is not None:
             if len(e.text()) > 3:
                 title = e.text()
                 break
             if compat:
                 title = e.text()
-    for s in price_sel or []:
-        e = selector(s).first(card)
+    for s in usable_selectors(price_sel):
+        e = s.first(card)
         if e is not None:
             if _has_digit(e.text()):
                 price = "".join(e.text_parts())
                 break
             if compat:
                 price = "".join(e.text_parts())
-    for s in link_sel or []:
-        e = selector(s).first(card)
+    for s in usable_selectors(link_sel):
+        e = s.first(card)
         if e is not None and e.attrs.get("href"):
             link = e.attrs["href"]
             break
@@ -254,9 +265,7 @@ def grouped_fields(card: Element, title_sel, price_sel, old_sel, compat: bool =
     element is the current price even inside an old-price block, and title
     fragments are stripped and joined without spaces.
     """
-    titles = [selector(s) for s in title_sel or []]
-    prices = [selector(s) for s in price_sel or []]
-    olds = [selector(s) for s in old_sel or []]
+    titles, prices, olds = usable_selectors(title_sel), usable_selectors(price_sel), usable_selectors(old_sel)
     title_el = price_el = old_el = None
     for e in card.descendants():
         if title_el is None and any(t.matches(e, card) for t in titles):

@@ -33,19 +33,21 @@ def distinct_envelopes(envelopes: DataFrame) -> DataFrame:
     return envelopes.distinct()
 
 
-def decode_envelopes(envelopes: DataFrame, keep_value: bool = False) -> DataFrame:
+def decode_envelopes(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode each envelope's JSON value into the eight message fields.
 
     Output: topic, partition, offset, broker_time, the eight fields (the
     message's ``timestamp`` as ``original_timestamp``), ``corrupt`` and
     ``unparseable``.  An undecodable value gives NULL fields.  With
-    ``keep_value`` the raw ``value`` column is kept as well.
+    ``keep`` the named raw columns (``key``, ``value``) are kept as well.
 
     The parsed struct comes out of a one-element ``inline`` generator, so
     the optimizer can neither copy the JSON parse into later filters nor
     inline it into every field: each value is parsed exactly once.
     """
+    raw_key = [c for c in keep if c != "value"]
     parsed = envelopes.select(
+        *raw_key,
         "topic",
         "partition",
         "offset",
@@ -66,6 +68,7 @@ def decode_envelopes(envelopes: DataFrame, keep_value: bool = False) -> DataFram
         for f in ["deal_id", "user_id", "item", "retailer", "price", "discount", "timestamp", "url"]
     ]
     flagged = parsed.select(
+        *raw_key,
         "topic", "partition", "offset", "broker_time", "value", "_d", bad_text.alias("unparseable")
     )
     return flagged.select(
@@ -76,7 +79,7 @@ def decode_envelopes(envelopes: DataFrame, keep_value: bool = False) -> DataFram
         *fields,
         (F.col("unparseable") | d[CORRUPT].isNotNull()).alias("corrupt"),
         "unparseable",
-        *(["value"] if keep_value else []),
+        *keep,
     )
 
 
@@ -133,7 +136,9 @@ def latest_messages(envelopes: DataFrame, count_versions: bool = False) -> DataF
     )
 
 
-def merge_into_deals(stored: DataFrame, messages: DataFrame, write_time: Column) -> DataFrame:
+def merge_into_deals(
+    stored: DataFrame, messages: DataFrame, write_time: Column, columns: list[str] = DEAL_COLUMNS
+) -> DataFrame:
     """The keyed deal table after applying messages.
 
     ``stored`` has the deal-table columns; ``messages`` the decoded message
@@ -145,31 +150,37 @@ def merge_into_deals(stored: DataFrame, messages: DataFrame, write_time: Column)
     in one full outer join, so the topic is decoded once.  Applying the same
     messages twice gives the same table.
     """
-    cols = MESSAGE_COLUMNS + ["partition", "offset"]
-    latest = latest_by_key(messages.select(*cols, "broker_time"), "deal_id", LATEST_ORDER, cols).select(
-        *[c for c in DEAL_COLUMNS if c != "processed_timestamp"], write_time.alias("processed_timestamp")
-    )
-    return prefer_latest(stored, latest)
+    cols = [c for c in MESSAGE_COLUMNS if c == "deal_id" or c in columns]
+    latest = latest_by_key(messages.select(*cols, *LATEST_ORDER), "deal_id", LATEST_ORDER, cols)
+    return prefer_latest(stored, latest.withColumn("processed_timestamp", write_time), columns)
 
 
-def prefer_latest(stored: DataFrame, latest: DataFrame) -> DataFrame:
+def prefer_latest(stored: DataFrame, latest: DataFrame, columns: list[str] = DEAL_COLUMNS) -> DataFrame:
     """Per deal id the ``latest`` row if there is one, else the ``stored`` row.
 
     Both sides hold at most one row per deal id, so the full outer join has
     no skewed key.
     """
-    s = stored.select("deal_id", F.struct(*DEAL_COLUMNS).alias("_s"))
-    n = latest.select("deal_id", F.struct(*DEAL_COLUMNS).alias("_n"))
+    s = stored.select("deal_id", F.struct(*columns).alias("_s"))
+    n = latest.select("deal_id", F.struct(*columns).alias("_n"))
     joined = s.join(n, "deal_id", "full_outer")
     row = F.when(F.col("_n").isNotNull(), F.col("_n")).otherwise(F.col("_s"))
-    return joined.select(row.alias("_r")).select(*[F.col("_r." + c).alias(c) for c in DEAL_COLUMNS])
+    return joined.select(row.alias("_r")).select(*[F.col("_r." + c).alias(c) for c in columns])
 
 
-def current_deals(stored: DataFrame, envelopes: DataFrame, write_time: Column | None = None) -> DataFrame:
-    """The keyed deal table as it stands after the whole topic is applied."""
+def current_deals(
+    stored: DataFrame,
+    envelopes: DataFrame,
+    write_time: Column | None = None,
+    columns: list[str] = DEAL_COLUMNS,
+) -> DataFrame:
+    """The keyed deal table as it stands after the whole topic is applied.
+
+    With ``columns`` only those are read from the stored table and shuffled.
+    """
     msgs = keyed_messages(envelopes, MESSAGE_COLUMNS, distinct=False)
     wt = write_time if write_time is not None else F.current_timestamp()
-    return merge_into_deals(stored, msgs, wt)
+    return merge_into_deals(stored, msgs, wt, columns)
 
 
 def rejection_reason(decoded: DataFrame) -> Column:

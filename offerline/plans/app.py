@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerline.functions.text import normalized_key
+from offerline.functions.times import parse_event_time
 from offerline.operators import recommend as R
 from offerline.operators.offers import uuid_text
 from offerline.session import job_folder
 from offerline.sources.tables import read_table
-from offerline.sources.versioned import read_latest, write_version
+from offerline.plans.streams import ingest_deal_stream
+from offerline.sources.versioned import write_version
+from offerline.streaming.ingest import DATABASE, DealTable, ensure_tables, show_in_catalog
 
 
 def _events(spark, data_dir):
@@ -74,8 +77,9 @@ def cold_start_deals(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 def write_recommendations(spark: SparkSession, data_dir: str, k: int = 5, target: str | None = None) -> DataFrame:
     """Fill the recommendation table with personal and cold-start picks for every user.
 
-    Each run writes a new version of the table in which every user of this
-    run has only this run's rows; users absent from the run keep theirs.
+    Each run writes a complete new version under ``target`` (by default a fresh
+    folder under the checkpoint root) and the catalogue table
+    ``recommended_deals`` shows it in place of all earlier ones.
     """
     personal = recommend_deals(spark, data_dir, k)
     cold = cold_start_deals(spark, data_dir, k)
@@ -86,25 +90,62 @@ def write_recommendations(spark: SparkSession, data_dir: str, k: int = 5, target
         F.col("score").alias("recommendation_score"),
         F.current_timestamp().alias("recommendation_timestamp"),
     )
-    target = target or job_folder(spark, "recommended_deals")
-    previous = read_latest(spark, target)
-    if previous is not None:
-        kept = previous.join(rows.select("user_id").distinct(), "user_id", "left_anti")
-        rows = kept.unionByName(rows)
-    path = write_version(rows, target)
+    ensure_tables(spark, DealTable(job_folder(spark, "app_tables")))
+    path = write_version(rows.sortWithinPartitions("user_id"), target or job_folder(spark, "recommended_deals"))
+    show_in_catalog(spark, "recommended_deals", path)
     return spark.read.parquet(path)
 
 
+def lookup_recommendations_by_user(
+    spark: SparkSession, data_dir: str, user: str = "usr_d21e85de704a0e1a"
+) -> DataFrame:
+    """One user's current recommendations with what the app shows of each deal."""
+    write_recommendations(spark, data_dir)
+    mine = spark.table(f"{DATABASE}.recommended_deals").filter(F.col("user_id") == user)
+    shown = read_table(spark, data_dir, "deal_snapshots").withColumnRenamed("id", "deal_id")
+    return mine.join(shown, "deal_id").select(
+        "deal_id", "recommendation_score", "product_name", "retailer", "price", "currency", "product_url"
+    )
+
+
+def refresh_app_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the catalogue's deals and recommendations up to date; what each user finds in them."""
+    ingest_deal_stream(spark, data_dir)
+    write_recommendations(spark, data_dir)
+    deals = spark.table(f"{DATABASE}.deals").select(
+        "user_id", F.lit(1).alias("deal"), F.lit(0).alias("recommendation"), F.lit(None).cast("double").alias("score")
+    )
+    recommended = spark.table(f"{DATABASE}.recommended_deals").select(
+        "user_id", F.lit(0), F.lit(1), "recommendation_score"
+    )
+    return deals.union(recommended).groupBy("user_id").agg(
+        F.sum("deal").alias("deals"),
+        F.sum("recommendation").alias("recommendations"),
+        F.max("score").alias("top_score"),
+    )
+
+
+def backtest_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: str = "2026-06-01T00:00:00Z", k: int = 5
+) -> DataFrame:
+    """Recommend from what was known at ``cutoff``, then count what users turned to afterwards."""
+    moment = F.lit(cutoff).cast("timestamp")
+    events = _events(spark, data_dir)
+    snapshots = read_table(spark, data_dir, "deal_snapshots")
+    known = snapshots.filter(parse_event_time("scraped_at") < moment)
+    prefs = R.category_preferences(events.filter(F.col("ts") < moment), known)
+    recommended = R.personal_recommendations(prefs, known, k)
+    return R.recommendation_hits(recommended, events.filter(F.col("ts") >= moment), snapshots)
+
+
 def retailer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot retailer: views, clicks, purchases and purchase-per-view rate."""
+    kinds = {"views": "view", "clicks": "click", "purchases": "purchase"}
     e = _events(spark, data_dir).withColumn("_t", R.event_kind())
+    # Counted per offer first, so a popular offer reaches the join as one row.
+    per_offer = e.groupBy("offer_id").agg(*[F.count_if(F.col("_t") == t).alias(n) for n, t in kinds.items()])
     snaps = read_table(spark, data_dir, "deal_snapshots").select(F.col("id").alias("offer_id"), "retailer")
-    j = e.join(snaps, "offer_id")
-    agg = j.groupBy("retailer").agg(
-        F.count_if(F.col("_t") == "view").alias("views"),
-        F.count_if(F.col("_t") == "click").alias("clicks"),
-        F.count_if(F.col("_t") == "purchase").alias("purchases"),
-    )
+    agg = per_offer.join(snaps, "offer_id").groupBy("retailer").agg(*[F.sum(n).alias(n) for n in kinds])
     return agg.withColumn(
         "conversion", F.when(F.col("views") > 0, F.col("purchases") / F.col("views"))
     )
@@ -212,3 +253,24 @@ SELECT s.retailer, count(*) FILTER (WHERE t = 'view') AS views, count(*) FILTER
             THEN count(*) FILTER (WHERE t = 'purchase') / count(*) FILTER (WHERE t = 'view') END AS conversion
 FROM ev JOIN deal_snapshots s ON s.id = ev.offer_id GROUP BY s.retailer
 """
+
+# Recommendations from before the cutoff, against what users turned to from then on.
+BACKTEST_RECOMMENDATIONS_SQL = f"""
+WITH {EVENTS_CTE},
+snap AS (
+  SELECT id, lower(category) AS category, CAST(scraped_at AS TIMESTAMPTZ) < TIMESTAMPTZ '2026-06-01 00:00:00+00' AS known,
+         TRY_CAST(regexp_extract(discount_percentage, '^\\s*([0-9]+(\\.[0-9]+)?)%?\\s*$', 1) AS DECIMAL(18,4)) AS dv
+  FROM deal_snapshots),
+seen AS (
+  SELECT ev.user_id, s.id, s.category, s.known, ev.ts < TIMESTAMPTZ '2026-06-01 00:00:00+00' AS past
+  FROM ev JOIN snap s ON s.id = ev.offer_id WHERE ev.user_id IS NOT NULL),
+cnt AS (SELECT user_id, category, count(*) AS n FROM seen WHERE past AND known GROUP BY 1, 2),
+rec AS (
+  SELECT c.user_id, s.id, s.category FROM cnt c JOIN snap s USING (category) WHERE s.known AND s.dv > 0
+  QUALIFY row_number() OVER (PARTITION BY c.user_id ORDER BY c.n * s.dv DESC, s.id) <= 5)
+SELECT user_id, count(*) AS recommended,
+       count(*) FILTER (WHERE EXISTS (FROM seen l WHERE NOT l.past AND l.user_id = rec.user_id AND l.id = rec.id)) AS hits,
+       count(*) FILTER (WHERE EXISTS (
+         FROM seen l WHERE NOT l.past AND l.user_id = rec.user_id AND l.category = rec.category)) AS category_hits
+FROM rec WHERE user_id IN (SELECT user_id FROM seen WHERE NOT past) GROUP BY 1
+"""

@@ -13,6 +13,8 @@ from offerline.session import job_folder
 from offerline.sources.snapshot import write_snapshot_files
 from offerline.sources.tables import profiles, read_table
 from offerline.sources.topic_sink import append_messages
+from offerline.streaming import ingest as I
+from offerline.streaming.source import TopicSource
 
 # Collected offers are numbered page by page: page_id * OFFER_SEQ_STRIDE + position.
 # The stride is far above the cards that markup of a readable size can hold.
@@ -59,7 +61,7 @@ def extract_grouped_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_offers_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: examine the first ``examine_cap`` cards, keep the first ``keep_cap`` valid."""
-    joined = _pages(spark, data_dir, exact=False)
+    joined = _pages(spark, data_dir, exact=True)
     return X.cap_per_page(X.validated_offers(X.card_fields(joined)))
 
 
@@ -90,6 +92,60 @@ def collect_offers_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _audit(spark, data_dir):
+    return X.page_audit(read_table(spark, data_dir, "listing_pages"), profiles(spark, data_dir))
+
+
+def skipped_pages_and_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page without cards (position 0) and every examined card that is no offer, with the reason."""
+    skipped = _audit(spark, data_dir).filter(F.col("reason").isNotNull())
+    return skipped.select("page_id", "position", "run_id", "retailer", "reason")
+
+
+def collector_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and retailer: pages, cards found, offers taken, cards rejected and messages sent.
+
+    Offers carry titles and links already cut to size, so each one's message
+    is small enough to be sent.
+    """
+    card = F.col("position") > 0
+    per_page = _audit(spark, data_dir).groupBy("page_id", "run_id", "retailer").agg(
+        F.sum("cards").alias("cards"),
+        F.least(F.count_if(card & F.col("reason").isNull()), F.coalesce(F.max("keep_cap"), F.lit(0))).alias("offers"),
+        F.count_if(card & F.col("reason").isNotNull()).alias("rejected"),
+    )
+    return per_page.groupBy("run_id", "retailer").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.sum("cards").alias("cards_found"),
+        F.sum("offers").alias("offers"),
+        F.sum("rejected").alias("rejected"),
+        F.sum("offers").alias("messages_sent"),
+    )
+
+
+def _store_offers(spark, data_dir, root):
+    """Offers stored once, so that files, messages and reports share one pass over the pages."""
+    path = os.path.join(root, "offers")
+    collected_offers(spark, data_dir).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def collect_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored pages -> offers -> snapshot files and topic messages -> the keyed deal table."""
+    root = job_folder(spark, "collect_and_ingest")
+    offers = _store_offers(spark, data_dir, root)
+    records = O.snapshot_records(O.with_profiles(offers, profiles(spark, data_dir)))
+    write_snapshot_files(records, os.path.join(root, "snapshots"))
+    topic = os.path.join(root, "topic")
+    append_messages(O.message_rows(offers).drop("offer_seq"), topic)
+
+    table = I.DealTable(os.path.join(root, "table"))
+    I.ensure_tables(spark, table, read_table(spark, data_dir, "stored_deals"))
+    published = TopicSource(path=topic, recursive=True)
+    I.run_until_drained(I.start_ingest(spark, published, table, available_now=True))
+    return I.publish_deals(spark, table)
+
+
 def collect_deals_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The whole collector run: pages -> offers -> snapshot files and topic messages.
 
@@ -98,9 +154,7 @@ def collect_deals_run(spark: SparkSession, data_dir: str, target: str | None = N
     messages and the summary.  Returns one summary row per run and retailer.
     """
     root = target or job_folder(spark, "collect")
-    offers_path = os.path.join(root, "offers")
-    collected_offers(spark, data_dir).write.mode("errorifexists").parquet(offers_path)
-    offers = spark.read.parquet(offers_path)
+    offers = _store_offers(spark, data_dir, root)
     with_profiles = O.with_profiles(offers, profiles(spark, data_dir))
 
     files = write_snapshot_files(O.snapshot_records(with_profiles), os.path.join(root, "snapshots"))

@@ -17,6 +17,7 @@ from offerline.functions.text import discount_value, is_blank
 from offerline.functions.times import parse_event_time, utc_literal
 from offerline.operators import messages as M
 from offerline.operators.sequence import number_within_key
+from offerline.schemas import DEAL_COLUMNS
 from offerline.session import job_folder
 from offerline.sources.tables import read_table
 from offerline.sources.versioned import write_version
@@ -178,7 +179,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, target: str | No
     job returns that table as written.
     """
     env = M.distinct_envelopes(_envelopes(spark, data_dir).select(*M.POSITION, "timestamp", "value"))
-    dec = M.decode_envelopes(env, keep_value=True)
+    dec = M.decode_envelopes(env, keep=("value",))
     bad = (
         dec.withColumn("reason", M.rejection_reason(dec))
         .filter(F.col("reason").isNotNull())
@@ -189,15 +190,15 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, target: str | No
     return spark.read.parquet(target)
 
 
-def _current(spark, data_dir, write_time=None):
+def _current(spark, data_dir, write_time=None, columns=DEAL_COLUMNS):
     stored = read_table(spark, data_dir, "stored_deals")
-    return M.current_deals(stored, _envelopes(spark, data_dir), write_time)
+    return M.current_deals(stored, _envelopes(spark, data_dir), write_time, columns)
 
 
 def user_deal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current deals and distinct retailers per user of the keyed table."""
     return (
-        _current(spark, data_dir)
+        _current(spark, data_dir, columns=["deal_id", "user_id", "retailer"])
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("deals"), F.countDistinct("retailer").alias("retailers"))
     )

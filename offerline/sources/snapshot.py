@@ -1,22 +1,20 @@
 """Snapshot files: one UTF-8 JSON array of snapshot records per collector run.
 
-Writing happens inside tasks: records are hash-partitioned by run and
-sorted, and each task streams its runs' records into their files through
-Arrow's file-system layer (local, HDFS or object stores alike), so no run's
-records are ever gathered in memory or on the driver.
+Spark's text writer stores each run's records, one a line and in order, as
+one file in the run's folder; the driver then only gives the files their
+names.  No run's records are ever gathered in memory or on the driver.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerline.functions.json_codec import encode_message
 from offerline.schemas import SNAPSHOT_FIELDS, SNAPSHOT_RECORD
-
-MANIFEST_SCHEMA = "run_id long, file_name string, records long, path string"
+from offerline.sources.versioned import name_only_file
 
 
 def snapshot_file_name(started_at) -> "F.Column":
@@ -24,61 +22,31 @@ def snapshot_file_name(started_at) -> "F.Column":
     return F.concat(F.lit("all_deals_"), F.date_format(started_at, "yyyyMMdd_HHmmss"), F.lit(".json"))
 
 
-def _writer(target: str):
-    def write(batches):
-        import pandas as pd
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(target)
-        out, current, stream, count, name, path = [], None, None, 0, None, None
-
-        def close():
-            if stream is not None:
-                stream.write(b"]")
-                stream.close()
-                out.append((current, name, count, path))
-
-        for pdf in batches:
-            for run_id, file_name, record in zip(pdf["run_id"], pdf["file_name"], pdf["record"]):
-                if stream is None or run_id != current:
-                    close()
-                    current, name, count = run_id, file_name, 0
-                    folder = f"{base}/run_id={run_id}"
-                    filesystem.create_dir(folder, recursive=True)
-                    path = f"{folder}/{file_name}"
-                    stream = filesystem.open_output_stream(path)
-                    stream.write(b"[")
-                else:
-                    stream.write(b",\n")
-                stream.write(record.encode("utf-8"))
-                count += 1
-        close()
-        if out:
-            yield pd.DataFrame(out, columns=["run_id", "file_name", "records", "path"])
-
-    return write
-
-
 def write_snapshot_files(records: DataFrame, target: str) -> DataFrame:
     """Write one JSON array file per run; return the manifest (run_id, file_name, records).
 
     ``records`` carries the ten snapshot fields plus ``run_id``,
     ``offer_seq`` (file order) and ``run_started_at``.  Runs without records
-    write nothing, and records that belong to no run go to no file.  The manifest is itself written next to the files, which
-    runs the job exactly once, and is returned as read back.
+    write nothing, and records that belong to no run go to no file.  The
+    manifest is stored first, which refuses a folder already in use, and is
+    returned as read back.
     """
-    rows = records.filter(F.col("run_id").isNotNull()).select(
-        "run_id",
-        snapshot_file_name(F.col("run_started_at")).alias("file_name"),
-        "offer_seq",
-        encode_message(*[F.col(c) for c in SNAPSHOT_FIELDS]).alias("record"),
-    )
-    ordered = rows.repartition("run_id").sortWithinPartitions("run_id", "offer_seq")
-    manifest = ordered.mapInPandas(_writer(target), MANIFEST_SCHEMA)
-    manifest_path = os.path.join(target, "_manifest")
-    manifest.write.mode("errorifexists").parquet(manifest_path)
     spark = records.sparkSession
-    return spark.read.parquet(manifest_path).select("run_id", "file_name", "records")
+    in_run = Window.partitionBy("run_id").orderBy("offer_seq")
+    record = encode_message(*[F.col(c) for c in SNAPSHOT_FIELDS])
+    opening = F.when(F.lag(F.lit(1)).over(in_run).isNull(), "[").otherwise("")
+    closing = F.when(F.lead(F.lit(1)).over(in_run).isNull(), "]").otherwise(",")
+    rows = records.filter(F.col("run_id").isNotNull())
+    lines = rows.select("run_id", F.concat(opening, record, closing).alias("value"))
+    manifest_path = os.path.join(target, "_manifest")
+    rows.groupBy("run_id", snapshot_file_name(F.col("run_started_at")).alias("file_name")).agg(
+        F.count(F.lit(1)).alias("records")
+    ).write.mode("errorifexists").parquet(manifest_path)
+    lines.write.mode("append").partitionBy("run_id").text(target)
+    manifest = spark.read.parquet(manifest_path)
+    for run in manifest.toLocalIterator():
+        name_only_file(spark, os.path.join(target, f"run_id={run.run_id}"), run.file_name)
+    return manifest
 
 
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:

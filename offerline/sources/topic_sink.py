@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from offerline.functions.json_codec import encode_message
 from offerline.schemas import ENVELOPE, MESSAGE_FIELDS
+from offerline.sources.versioned import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,8 @@ def append_messages(
 ) -> dict:
     """Append one keyless JSON message per row; skip and log oversized ones.
 
+    Offsets in a folder go on after the highest one already there, so no two
+    messages share a position; one publisher writes to a folder at a time.
     Returns the observed counts ``{"sent": n, "skipped": m}``.
     """
     value = encode_message(*[F.col(c) for c in MESSAGE_FIELDS])
@@ -51,12 +54,14 @@ def append_messages(
         ).save()
     else:
         batch = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+        spark = messages.sparkSession
+        used = read_envelope_folder(spark, target).agg(F.max("offset")).first()[0] if path_exists(spark, target) else None
         env = ok.select(
             F.lit(None).cast("binary").alias("key"),
             F.col("_json").cast("binary").alias("value"),
             F.lit(topic).alias("topic"),
             F.pmod(F.xxhash64("_json"), F.lit(partitions)).cast("int").alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
+            (F.monotonically_increasing_id() + F.lit(0 if used is None else used + 1)).alias("offset"),
             F.current_timestamp().alias("timestamp"),
         )
         env.write.mode("append").parquet(f"{target.rstrip('/')}/batch={batch}")

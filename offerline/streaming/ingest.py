@@ -10,8 +10,10 @@ ended.  Readers resolve the table as "stored rows, replaced by the latest
 logged message per deal id", ordering messages by broker time, partition
 and offset, so the number and size of batches never change the result.
 
-A batch whose write fails is copied to a quarantine folder and the stream
-goes on; if the quarantine write also fails, the error is raised.
+Messages that cannot be written go to a quarantine table with the reason:
+values that are no JSON object, messages without a deal id and, when a
+batch's write fails, the whole batch; then the stream goes on.  If the
+quarantine write also fails, the error is raised.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from offerline.operators import messages as M
-from offerline.schemas import DEAL_COLUMNS
+from offerline.schemas import DEAL_COLUMNS, ENVELOPE
+from offerline.sources.versioned import write_version
 from offerline.streaming.source import TopicSource, read_topic_stream
 
 log = logging.getLogger(__name__)
@@ -56,6 +59,10 @@ class DealTable:
     def batches(self) -> str:
         return os.path.join(self.root, "batches")
 
+    @property
+    def current(self) -> str:
+        return os.path.join(self.root, "current")
+
     @property
     def compacted(self) -> str:
         return os.path.join(self.root, "compacted")
@@ -75,6 +82,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def show_in_catalog(spark: SparkSession, name: str, path: str, database: str = DATABASE) -> None:
+    """Point the catalogue table ``name`` at the complete Parquet table stored at ``path``."""
+    spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(f"{database}.{name}")
+
+
+def publish_deals(spark: SparkSession, table: DealTable) -> DataFrame:
+    """Store the deal table as it stands now, show it as the catalogue's ``deals`` and return it."""
+    path = write_version(read_deal_table(spark, table), table.current)
+    show_in_catalog(spark, "deals", path)
+    return spark.read.parquet(path)
+
+
+def quarantined_messages(spark: SparkSession, table: DealTable) -> DataFrame:
+    """Messages the ingest set aside, one row per topic position, with batch id and reason."""
+    columns = [*M.POSITION, "batch_id", "reason", "key", "value", "timestamp"]
+    if not _exists(spark, table.quarantine):
+        none = spark.createDataFrame([], ENVELOPE).select("*", F.lit(0).cast("long").alias("batch_id"), F.lit("").alias("reason"))
+        return none.select(*columns)
+    stored = spark.read.parquet(table.quarantine).withColumn("batch_id", F.col("batch_id").cast("long"))
+    return stored.dropDuplicates(M.POSITION).select(*columns)
+
+
 def ensure_tables(spark: SparkSession, table: DealTable, initial: DataFrame | None = None, database: str = DATABASE):
     """Create the namespace, ``deals`` and ``recommended_deals`` if absent.
 
@@ -114,6 +144,16 @@ def batch_rows(batch: DataFrame) -> DataFrame:
     ).select(*LOG_COLUMNS)
 
 
+def set_aside(batch: DataFrame, write_failed: bool = False) -> DataFrame:
+    """Envelopes of a batch that the deal table does not get, unchanged, with the reason."""
+    decoded = M.decode_envelopes(batch, keep=("key", "value"))
+    reason = F.when(F.col("unparseable"), "unparseable").when(F.col("deal_id").isNull(), "no_id")
+    if write_failed:
+        reason = reason.otherwise("write_failed")
+    out = decoded.select(*M.POSITION, reason.alias("reason"), "key", "value", F.col("broker_time").alias("timestamp"))
+    return out.filter(F.col("reason").isNotNull())
+
+
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
 
@@ -139,8 +179,8 @@ class DealTableSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Spark plans no micro-batch when no new data arrived, so empty
-        # batches never reach the sink; the batch is read exactly once (the
-        # envelope count rides along as an observation of the write).
+        # batches never reach the sink; the envelope count rides along as an
+        # observation of the write.
         obs = Observation(f"deal_ingest_{batch_id}")
         counted = batch.observe(obs, F.count(F.lit(1)).alias("envelopes"))
         try:
@@ -153,9 +193,19 @@ class DealTableSink:
                 written = batch.sparkSession.read.parquet(self.slice_path(batch_id)).select(*LOG_COLUMNS)
                 latest = M.latest_by_key(written, "deal_id", M.LATEST_ORDER, LOG_COLUMNS).select(*DEAL_COLUMNS)
                 latest.write.format(CASSANDRA_FORMAT).options(**self.cassandra_options).mode("append").save()
+            aside = set_aside(batch)
         except Exception:
             log.exception("deal ingest batch %s failed; quarantining it", batch_id)
-            batch.write.mode("overwrite").parquet(os.path.join(self.table.quarantine, f"batch_id={batch_id}"))
+            aside = set_aside(batch, write_failed=True)
+        aside.write.mode("overwrite").parquet(os.path.join(self.table.quarantine, f"batch_id={batch_id}"))
+
+
+def streamed_messages(spark: SparkSession, table: DealTable) -> DataFrame:
+    """The latest message per deal id among those streamed so far, stored rows left out."""
+    if not _exists(spark, table.log):
+        return spark.createDataFrame([], spark.read.parquet(table.base).schema)
+    logged = spark.read.parquet(table.log).select(*LOG_COLUMNS)
+    return M.latest_by_key(logged, "deal_id", M.LATEST_ORDER, DEAL_COLUMNS)
 
 
 def _resolve(candidates: DataFrame) -> DataFrame:

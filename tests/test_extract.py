@@ -145,3 +145,31 @@ def test_compat_readings_keep_the_collector_quirks(spark):
     assert (g.title, g.price_text) == ("AirFryer", "EGP 1,500.00")
     [r] = _compat_offers(spark, [("Rankmart", ranked_card('<h3>TV</h3><span class="amount">Out of stock</span>'))])
     assert (r.title, r.price_text) == ("TV", "Out of stock")
+
+
+def test_price_without_digit_is_no_price(spark):
+    cards = grouped_card(prices='<span class="price">L.E.</span>') + grouped_card()
+    assert [o.position for o in _offers(spark, [("Gridshop", cards)])] == [2]
+
+
+def test_unsupported_selectors_cost_only_their_own_profile(spark):
+    broken = list(RANKED)
+    broken[6] = ["h3:hover >> x"]
+    prof = spark.createDataFrame([GROUPED, tuple(broken)], PROFILE_DDL)
+    card = ranked_card('<h3>Good Title</h3><span class="amount">EGP 5</span>')
+    pages = _pages(spark, [("Gridshop", grouped_card()), ("Rankmart", card)])
+    rows = X.page_audit(pages, prof).filter("position > 0").collect()
+    assert {(r.retailer, r.reason) for r in rows} == {("Gridshop", None), ("Rankmart", "no_title")}
+
+
+def test_audit_gives_every_page_and_card_its_reason(spark):
+    prof = spark.createDataFrame([GROUPED, RANKED], PROFILE_DDL)
+    cards = grouped_card() + grouped_card(prices="") + grouped_card(title="") + grouped_card(title="", prices="")
+    pages = _pages(
+        spark, [("Gridshop", cards), ("Gridshop", None), ("grid", grouped_card()), ("Gridshop", "<p>none</p>"), ("Rankmart", "")]
+    ).selectExpr("*", "if(page_id = 5, 503, 200) AS code").drop("http_status").withColumnRenamed("code", "http_status")
+    got = {(r.page_id, r.position): (r.cards, r.reason) for r in X.page_audit(pages, prof).collect()}
+    assert got == {
+        (1, 0): (4, None), (1, 1): (None, None), (1, 2): (None, "no_price"), (1, 3): (None, "no_title"), (1, 4): (None, "no_title"),
+        (2, 0): (0, "not_fetched"), (3, 0): (0, "unknown_retailer"), (4, 0): (0, "no_cards"), (5, 0): (0, "http_error"),
+    }

@@ -182,6 +182,16 @@ def test_rejected_deals_are_stored_apart(spark, sf001):
     assert kept.count() + rejected.count() == rows.count() == read_table(spark, sf001, "stored_deals").count()
 
 
+def test_a_second_publish_continues_the_offsets(spark, sf001):
+    from offerline.sources.topic_sink import append_messages, read_envelope_folder
+
+    msgs = offers.to_deal_messages(spark, sf001).drop("offer_seq")
+    target = tempfile.mkdtemp(prefix="topic-twice-")
+    sent = [append_messages(msgs, target)["sent"] for _ in range(2)]
+    positions = read_envelope_folder(spark, target).select("topic", "partition", "offset")
+    assert positions.distinct().count() == positions.count() == sum(sent)
+
+
 def test_oversized_messages_are_skipped_and_counted(spark, sf001):
     from offerline.sources.topic_sink import append_messages, read_envelope_folder
 

@@ -67,7 +67,7 @@ class CrashOnce:
 def test_crash_and_restart_leave_one_application(spark, sf0001):
     table = _table(spark, sf0001)
     env = read_table(spark, sf0001, "deal_envelopes")
-    source = stage_topic_chunks(env, os.path.join(table.root, "topic"), per_partition=60)
+    source = stage_topic_chunks(env, os.path.join(table.root, "topic"), per_partition=15)
     q = I.start_ingest(spark, source, table, query_name="t_crash", available_now=True, sink=CrashOnce(table, 2))
     try:
         q.awaitTermination()
