@@ -24,8 +24,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, or in no language with any certainty."""
-    model = language_id.fit_languages(docs, tokenizer_file("piece_bpe_32k.model"))
+    """Drop documents without letters, in none of the labelled languages, or in no single one with any certainty."""
+    model = language_id.fit_languages(docs, tokenizer_file("piece_bpe_32k.model"), with_limits=True)
     judged = language_id.identify_languages(docs, model)
     sure = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return judged.where(sure).select("doc.*")

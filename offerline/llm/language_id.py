@@ -5,11 +5,16 @@ A word can be cut into pieces in many ways; its probability in a language is
 the sum over all of them, found by a forward pass.  Pieces never cross words,
 so each distinct word is summed once and a text adds up its words.  The piece
 probabilities are fitted with expectation maximisation on labelled texts.
+
+The most probable of the known languages can still be a poor one.  A text is
+in none of them if its letters are less likely than halfway between the
+language's labelled texts and the same letters in random order.
 """
 
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -32,6 +37,8 @@ SCALE = 16.0
 # Longer runs of letters are scored in stretches of this length.
 LONGEST_WORD = 48
 REMEMBERED_WORDS = 1_000_000
+# Words of random letters by which a language's limit is set.
+RANDOM_WORDS = 2_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -164,12 +171,55 @@ def _pieces(model_path: str) -> Pieces:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Piece probabilities per language and how common each language is."""
+    """Piece probabilities per language and how common each language is.
+
+    ``limits``, if given, has the least mean log-probability of a letter with
+    which a text still counts as written in the language.
+    """
 
     languages: list[str]
     weights: np.ndarray
     prior: np.ndarray
     model_path: str
+    limits: np.ndarray | None = None
+
+
+def _letter_limits(counted: DataFrame, languages: list[str], weights: np.ndarray, model_path: str) -> np.ndarray:
+    """Per language, halfway between the mean log-probability of a letter in its words and in random ones.
+
+    Random words have the language's word lengths and letter frequencies.
+    """
+    known = counted.sparkSession.sparkContext.broadcast(weights)
+    place = {lang: i for i, lang in enumerate(languages)}
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = _pieces(model_path)
+        for batch in batches:
+            words, langs = batch.column("word").to_pylist(), batch.column("lang").to_pylist()
+            scores = word_scores(own, list(set(words)), known.value)
+            total = np.zeros(len(languages))
+            for word, lang, n in zip(words, langs, batch.column("count").to_pylist()):
+                total[place[lang]] += n * scores[word][place[lang]]
+            yield pa.RecordBatch.from_arrays([pa.array(languages, pa.string()), pa.array(total)], names=["lang", "total"])
+
+    summed = counted.mapInArrow(add_up, "lang string, total double").groupBy("lang").agg(F.sum("total").alias("total"))
+    totals = {r["lang"]: r["total"] for r in summed.collect()}
+    known.unpersist()
+    lengths, letters = [([], []) for _ in languages], [([], []) for _ in languages]
+    for r in counted.groupBy("lang", F.length("word").alias("n")).agg(F.sum("count").alias("seen")).orderBy("lang", "n").collect():
+        lengths[place[r["lang"]]][0].append(r["n"])
+        lengths[place[r["lang"]]][1].append(r["seen"])
+    single = counted.select("lang", "count", F.explode(F.split(F.expr("substring(word, 2)"), "")).alias("letter"))
+    for r in single.groupBy("lang", "letter").agg(F.sum("count").alias("seen")).orderBy("lang", "letter").collect():
+        letters[place[r["lang"]]][0].append(r["letter"])
+        letters[place[r["lang"]]][1].append(r["seen"])
+    limits, rng = np.zeros(len(languages)), random.Random(0)
+    for lang, i in place.items():
+        drawn = ["▁" + "".join(rng.choices(*letters[i], k=n - 1)) for n in rng.choices(*lengths[i], k=RANDOM_WORDS)]
+        scores = word_scores(_pieces(model_path), drawn, weights)
+        disorder = sum(scores[w][i] for w in drawn) / sum(map(len, drawn))
+        limits[i] = (totals[lang] / sum(n * seen for n, seen in zip(*lengths[i])) + disorder) / 2
+    return limits
 
 
 def fit_languages(
@@ -179,12 +229,14 @@ def fit_languages(
     text_column: str = "text",
     lang_column: str = "lang",
     fit_texts: int = FIT_TEXTS,
+    with_limits: bool = False,
 ) -> LanguageModel:
     """Fit piece probabilities on about ``fit_texts`` labelled texts, chosen by a hash of their id.
 
     Word counts per language are gathered by Spark, and each round of
     expectation maximisation sums expected piece counts in Spark too; what
-    reaches the driver is one row per piece and language.
+    reaches the driver is one row per piece and language.  ``with_limits`` also
+    sets the limits below which a text is in none of the languages.
     """
     rows = labelled.select(
         F.col(f"`{id_column}`").alias("key"), F.col(f"`{text_column}`").alias("text"),
@@ -235,7 +287,8 @@ def fit_languages(
         weights = found / found.sum(axis=0)
         known.unpersist()
     prior = np.array([totals[x] for x in languages], float)
-    return LanguageModel(languages, weights, np.log(prior / prior.sum()) if languages else prior, model_path)
+    limits = _letter_limits(counted, languages, weights, model_path) if with_limits and languages else None
+    return LanguageModel(languages, weights, np.log(prior / prior.sum()) if languages else prior, model_path, limits)
 
 
 class Scorer:
@@ -268,8 +321,12 @@ class Scorer:
                 out.append((UNKNOWN, 0.0))
                 continue
             at = np.fromiter(map(self._at.__getitem__, words), np.int64, len(words))
-            total = self._table[at].sum(axis=0) + self.model.prior
+            likelihood = self._table[at].sum(axis=0)
+            total = likelihood + self.model.prior
             best = int(total.argmax())
+            if self.model.limits is not None and likelihood[best] < self.model.limits[best] * sum(map(len, words)):
+                out.append((UNKNOWN, 0.0))
+                continue
             out.append((self.model.languages[best], float(1 / np.exp(total - total[best]).sum())))
         return out
 
@@ -290,7 +347,8 @@ def identify_languages(
     """Columns ``carry`` (default: the whole row as ``doc``), ``lang_pred`` and ``score`` for every text.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
-    text when the model has seen no labelled one.  Repeated rows score alike.
+    text when the model has seen no labelled one, and a text below the limits of
+    a model that has them.  Repeated rows score alike.
     """
     kept = carry or [whole_row(docs).alias("doc")]
     rows = docs.select(*kept, F.col(f"`{text_column}`").alias("_text"))

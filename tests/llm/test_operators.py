@@ -14,6 +14,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from offerline.llm import byte_bpe, language_id, packing, pii, quality_rules, secret_scan, sharding, simhash, url_filter
 from offerline.llm import weighted_fingerprints as wf
 
@@ -181,6 +182,22 @@ def test_languages_of_held_out_texts(spark):
     assert all(got[i]["lang_pred"] == "und" and got[i]["score"] == 0 for i in (-1, -2, -3))
 
 
+def test_texts_in_no_labelled_language_are_dropped(spark):
+    """Labelled texts are made up from two sets of syllables; the others are foreign sentences and random letters."""
+    rng = random.Random(5)
+    syllables = {"aa": ["the", "ing", "and", "er"], "bb": ["que", "os", "ción", "ar"]}
+    text = lambda lang: " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(30))
+    noise = lambda: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(30))
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["aa", "bb"] * 40)]
+    rows += [(100, text("aa"), None), (101, text("bb") + " " + "9f3b" * 8, None)]
+    rows += [(200, "Poika juoksi pitkin katua kun sade putosi pienen kylän taloille", None)]
+    rows += [(201, "Chłopiec biegł ulicą kiedy deszcz padał na domy małej wioski", None)]
+    rows += [(300 + i, noise(), None) for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, table, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [*range(80), 100, 101]
+
+
 def test_forward_pass_sums_all_segmentations():
     pieces = language_id.Pieces(["▁a", "ab", "b", "▁ab", "c", "bc"])
     weights = language_id.np.array([[0.1], [0.2], [0.3], [0.05], [0.15], [0.12], [0.01]])
