@@ -3,8 +3,8 @@
 Known forms are e-mail and IP addresses, card and phone numbers.  A term that
 is no personal data in itself still discloses a person when it hardly occurs
 without that person's address or number.  Over the whole corpus the share of
-a term's documents in which one such entity stands in the same line estimates
-how surely the term reveals it.  Terms above a threshold are generalised,
+a term's documents in which one such entity stands in the same line or the next
+one estimates how surely the term reveals it.  Terms above a threshold are generalised,
 those that reveal the entity almost surely are removed.
 """
 
@@ -29,7 +29,9 @@ PATTERNS = {
 }
 # What a text must hold for a pattern to have a chance.
 HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
-MIN_LINES = 3
+MIN_DOCUMENTS = 3
+# A line's end with all white space after it, so that blank lines part nothing.
+LINE_END = r"\n[\x20\x09-\x0D]*+"
 GENERALISE, REMOVE = 0.5, 0.9
 
 
@@ -92,22 +94,21 @@ def revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``found`` has ``text`` and the known spans of the documents that hold
     any, ``texts`` the ``text`` of all documents.  A term must stand beside
-    the entity in several different lines.
+    the entity, in its line or a neighbouring one, in several documents.
     """
-    lines = found.select(F.explode(F.split("text", "\n")).alias("line"), _entities().alias("entities")).select(
-        "line", F.filter("entities", lambda e: F.contains(F.col("line"), e)).alias("entities")
-    ).where(F.size("entities") > 0)
-    bare = F.col("line")
+    entity = F.col("entity")
+
+    def near(line: Column, i: Column) -> Column:
+        return line.contains(entity) | F.get("lines", i - 1).contains(entity) | F.get("lines", i + 1).contains(entity)
+
+    bare = F.array_join(F.filter("lines", near), "\n")
     for kind in KINDS:
         bare = F.regexp_replace(bare, PATTERNS[kind], " ")
-    beside = lines.select(
-        F.xxhash64("line").alias("line"), F.explode("entities").alias("entity"), F.array_distinct(words(bare)).alias("terms")
-    ).select("line", "entity", F.explode("terms").alias("term"))
-    together = (
-        beside.groupBy("entity", "term", "line").agg(F.count("*").alias("n"))
-        .groupBy("entity", "term").agg(F.count("*").alias("lines"), F.sum("n").alias("together"))
-        .where(F.col("lines") >= MIN_LINES)
+    beside = (
+        found.select(F.split("text", LINE_END).alias("lines"), F.explode(_entities()).alias("entity"))
+        .select("entity", F.explode(F.array_distinct(words(bare))).alias("term"))
     )
+    together = beside.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_DOCUMENTS)
     together = stored(together, "pii_terms")
     candidates = bounded_broadcast(together.select("term").distinct())
     totals = (

@@ -273,6 +273,17 @@ def test_terms_that_reveal_a_person_are_removed(spark):
     assert "wrote from" in found[0]["clean"] and "Zorblax" not in found[0]["clean"]
 
 
+def test_repeated_signatures_reveal_the_name_in_them(spark):
+    """The same made-up signature ends several letters: a name beside its address, and one two lines above a number."""
+    signature = "Quibnar qn@mail.example\n{}\nVostrel\n\n+1 (456) 555-2186"
+    rows = [(i, f"{prose(i, 20)}\n{signature.format(prose(i + 50, 9))}") for i in range(5)]
+    rows += [(10 + i, prose(i, 60)) for i in range(30)] + [(99, "so say Quibnar and Vostrel today")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(pii.find_personal_data(table).withColumn("clean", pii.sanitised_text()).withColumn("doc_id", F.col("doc.doc_id")))
+    assert found[99]["clean"] == "so say [NAME] and [NAME] today"
+    assert found[0]["clean"].startswith(prose(0, 20))
+
+
 def test_secrets_by_form_and_by_format(spark, empty):
     rng = random.Random(3)
     key = lambda: "AKIA" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=16))
