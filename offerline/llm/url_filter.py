@@ -4,15 +4,17 @@ The vocabulary is searched with an Aho-Corasick automaton, one pass over the
 URL whatever the number of terms.  A hit counts only between boundaries (no
 ASCII letter or digit next to it), so ``essex`` never matches ``sex``.  One
 strict term rejects a URL; soft terms reject it only when several different
-ones occur.  Query strings are left out: tracking parameters say little about
-a page.
+ones occur.  Soft terms in tracking parameters do not count, as those say
+little about a page.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,8 @@ SOFT_TERMS = (
     "erotic", "free", "gambling", "jackpot", "keygen", "loan", "loans", "naked", "nude", "payday",
     "pharmacy", "pills", "poker", "sex", "sexy", "slots", "spam", "track", "tracker", "win", "winner",
 )
+# Parameters that say where a visitor came from.
+TRACKING = re.compile(r"(?<=[?&;])(?:utm_[a-z_]+|ref|referrer|gclid|dclid|fbclid|msclkid|mc_cid|mc_eid)=[^&;#]*")
 
 
 @dataclass(frozen=True)
@@ -94,6 +98,15 @@ def vocabulary_hits(text: str, strict: tuple[str, ...], soft: tuple[str, ...]) -
     return n_strict, len(seen) - n_strict
 
 
+def url_hits(url: str, strict: tuple[str, ...], soft: tuple[str, ...]) -> tuple[int, int]:
+    """:func:`vocabulary_hits` of a whole URL with its escapes decoded; soft terms outside tracking parameters only."""
+    url = url.lower()
+    n_strict, n_soft = vocabulary_hits(unquote(url), strict, soft)
+    if n_soft and (rest := TRACKING.sub("", url)) != url:
+        n_soft = vocabulary_hits(unquote(rest), strict, soft)[1]
+    return n_strict, n_soft
+
+
 def filter_urls(
     pages: DataFrame,
     id_column: str = "page_id",
@@ -107,14 +120,15 @@ def filter_urls(
 
     Each row is judged by itself, so repeated rows get the same verdict and an
     empty table an empty result.  A null URL, or one without ``://``, has an
-    empty host and path, fits no rule and is allowed.  Other columns of
-    ``pages`` are not read.  ``rules`` become one expression each and are
+    empty host and path and fits no rule; the vocabulary alone judges its text,
+    and a null URL is allowed.  Other columns of ``pages`` are not read.  ``rules`` become one expression each and are
     meant to be few; a rule's verdict is final, and of two equally long rules
     the earlier one decides.
     """
     strict, soft = tuple(strict), tuple(soft)
     host, path = url_host_path(F.col(f"`{url_column}`"))
-    urls = pages.select(F.col(f"`{id_column}`").alias("id"), host.alias("host"), path.alias("path"))
+    url = F.coalesce(F.col(f"`{url_column}`"), F.lit(""))
+    urls = pages.select(F.col(f"`{id_column}`").alias("id"), url.alias("url"), host.alias("host"), path.alias("path"))
     by_length = sorted(rules, key=lambda r: -len(r.host + r.path))
     none = F.lit(None).cast("string")
     fits = [(_fits(r, F.col("host"), F.col("path")), r) for r in by_length]
@@ -125,8 +139,7 @@ def filter_urls(
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())
-            hits = [vocabulary_hits((h + p).lower(), strict, soft) for h, p in texts]
+            hits = [url_hits(url, strict, soft) for url in batch.column("url").to_pylist()]
             columns = [batch.column(c) for c in ("id", "host", "path", "rule", "ruled")]
             columns += [pa.array([h[k] for h in hits], pa.int32()) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "host", "path", "rule", "ruled", "strict", "soft"])

@@ -119,7 +119,9 @@ def test_url_rules_and_vocabulary(spark):
         "https://a.example.net/en/1": "allow", "https://example.net/de/1": "block", "http://x.org/fr/casino-win": "allow",
         "http://casino-win.org/": "block", "http://casino.org/": "allow", "http://essex.org/": "allow",
         "http://porn.org/": "block", "http://WWW.Example.COM/de/": "block", "http://b.net": "allow", "nothing": "allow", None: "allow",
-        "http://casino.org/casino?win=free": "allow",
+        "http://casino.org/casino?win=free": "block", "http://casino.org/casino?utm_source=free&ref=win#top": "allow",
+        "http://a.org/search?q=porn": "block", "http://a.org/search?q=old%20porn": "block", "http://a.org/?ref=porn": "block",
+        "http://a.org/#xxx": "block", "a.org/porn": "block", "a.org/casino": "allow",
     }
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     got = {r["page_id"]: r["verdict"] for r in url_filter.filter_urls(pages, rules=url_filter.CRAWL_RULES).collect()}
