@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerline.session import job_folder
@@ -30,3 +30,19 @@ def words(text: Column) -> Column:
 def whole_row(df: DataFrame) -> Column:
     """All columns of ``df`` as one struct, so that none can clash with a working column."""
     return F.struct(*[F.col(f"`{c}`") for c in df.columns])
+
+
+def numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
+    """``df`` with ``name``, a row's place from 1 in the order of the columns ``order`` over all rows.
+
+    Rows are dealt into ranges and numbered range by range; only the ranges'
+    sizes, one row each, meet in one task.
+    """
+    dealt = stored(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "numbered")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("_range").agg(F.count("*").alias("_n"))
+    starts = starts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    own = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return dealt.withColumn("_own", own).join(F.broadcast(starts), "_range").select(
+        *df.columns, (F.col("_start") + F.col("_own")).alias(name)
+    )

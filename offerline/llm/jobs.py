@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerline.llm import byte_bpe, language_id, packing, pii, quality_rules, secret_scan, sharding, simhash, url_filter
+from offerline.llm import (
+    byte_bpe, importance, language_id, license_scan, packing, pii, quality_rules, secret_scan, sharding, simhash, url_filter,
+)
 from offerline.llm import weighted_fingerprints as wf
 from offerline.llm.common import stored
 from offerline.sources.tables import read_table
@@ -132,3 +134,22 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document and digests of its ids and of what they decode to."""
     return byte_bpe.token_digests(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words are like the benchmark's, and the tenth drawn by that likeness."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance.draw_like_target(docs, target, ngrams=(1, 1))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or quotes, and where the first and last are named."""
+    found = license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+    named = lambda labels: F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+    labels = F.concat("phrases.label", "notices.label")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.place").alias("first_word"), F.array_max("phrases.place").alias("last_word"),
+        named(F.col("phrases.label")).alias("base_labels"), named(labels).alias("labels"),
+        F.coalesce(F.array_max(F.concat("phrases.share", "notices.share")), F.lit(0.0)).alias("score"),
+    )
