@@ -118,14 +118,15 @@ class NoticeIndex:
             for at, word in enumerate(words):
                 if word in rare:
                     self.postings[word].append((k, at))
-        self.rare = frozenset(self.postings)
+        self.required = [frozenset(w for p in n.required for w in folded_words(p.encode())) for n in notices]
+        self.telling = frozenset().union(*self.required)
 
-    def starts(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
-        """(notice, place) where at least two different rare words agree on where the notice starts."""
+    def starts(self, words: list[bytes], possible: set[int]) -> Iterator[tuple[int, int]]:
+        """(notice, place) where at least two different rare words agree on where a possible notice starts."""
         votes: dict[int, list[tuple[int, bytes]]] = defaultdict(list)
         for place, word in enumerate(words):
-            if word in self.rare:
-                for k, at in self.postings[word]:
+            for k, at in self.postings.get(word, ()):
+                if k in possible:
                     votes[k].append((place - at, word))
         for k, found in votes.items():
             found.sort()
@@ -142,10 +143,11 @@ class NoticeIndex:
 
     def find(self, words: list[bytes]) -> list[tuple[int, str, float]]:
         """(place, label, share of the notice's words) of every notice found."""
-        if len(self.rare.intersection(words)) < 2:
-            return []
+        # A notice whose key phrases lack a word cannot be there.
+        held = self.telling.intersection(words)
+        possible = {k for k, needed in enumerate(self.required) if needed <= held}
         found = []
-        for k, start in self.starts(words):
+        for k, start in self.starts(words, possible) if possible else ():
             lying = words[max(0, start - SLACK):start + len(self.words[k]) + 2 * SLACK]
             share = (self.bags[k] & Counter(lying)).total() / len(self.words[k])
             flat = b" " + b" ".join(lying) + b" "
