@@ -5,14 +5,16 @@ from which a probabilistic automaton is inferred: the examples make a prefix
 tree, and states whose continuations do not differ statistically are merged
 until none can be.  A second automaton is inferred from ordinary tokens.  A
 token that the first one finds far more likely than the second is reported
-too, whatever stands around it.
+too, whatever stands around it.  All tokens are scored, with and without digits.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,14 +28,21 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-SHORTEST_VALUE, SHORTEST_ACCESS, SHORTEST_TOKEN = 6, 20, 16
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
-# Labelled credentials and ordinary tokens an automaton is inferred from, at most.
-FIT_TOKENS = 3_000
+SHORTEST_VALUE, SHORTEST_ACCESS = 6, 20
+# Whatever may be a credential: tokens from the shortest labelled value up.
+TOKEN = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{SHORTEST_VALUE},}}")
+# Labelled credentials and ordinary tokens an automaton is inferred from, at most.  Ordinary tokens are of many more
+# kinds, and a kind that is not among them looks odd.
+FIT_TOKENS, FIT_ORDINARY = 3_000, 20_000
 # How sure a merge must be that two states differ, as an error probability.
 MERGE_ALPHA = 0.05
-# Bits per character by which a credential must be likelier than an ordinary token.
-MIN_BITS = 0.5
+# Bits per character by which a credential must be likelier than an ordinary token, and bits in all: the fewer
+# characters, the clearer each must speak.
+MIN_BITS, MIN_TOTAL_BITS = 0.5, 12
+# Share of every step's probability that does not depend on the state.
+ANYWHERE = 0.1
+# Verdicts that a task remembers by the tokens' classes of characters.
+REMEMBERED = 1_000_000
 
 
 def known_secrets(text: str) -> list[tuple[int, int, str, str]]:
@@ -50,19 +59,18 @@ def known_secrets(text: str) -> list[tuple[int, int, str, str]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def other_tokens(text: str, secrets: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str]]:
-    """Long tokens of letters and digits that touch none of the known secrets."""
-    found = []
-    for m in TOKEN.finditer(text) if _has_digit(text) else ():
-        if _has_digit(m[0]) and _has_letter(m[0]) and not any(s[0] < m.end() and m.start() < s[1] for s in secrets):
+def tokens_apart(text: str, secrets: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str]]:
+    """(start, end, token) of every token that touches none of the known secrets."""
+    found, known = [], 0
+    by_end = sorted((s[1], s[0]) for s in secrets)
+    for m in TOKEN.finditer(text):
+        while known < len(by_end) and by_end[known][0] <= m.start():
+            known += 1
+        if not any(start < m.end() for _, start in by_end[known:]):
             found.append((m.start(), m.end(), m[0]))
     return found
 
 
-_has_digit = re.compile(r"[0-9]").search
-_has_letter = re.compile(r"[A-Za-z]").search
-
-
 def char_class(char: str) -> str:
     """Digits, hex letters and other letters by case; any other character is its own class."""
     if "0" <= char <= "9":
@@ -75,6 +83,7 @@ def char_class(char: str) -> str:
 
 
 CLASS_SIZES = {"0": 10, "a": 6, "g": 20, "A": 6, "G": 20}
+CLASSES = str.maketrans({chr(i): char_class(chr(i)) for i in range(128)})
 
 
 class Automaton:
@@ -86,12 +95,17 @@ class Automaton:
 
     def __init__(self, examples: list[str], alpha: float = MERGE_ALPHA):
         self.passes, self.ends, self.next = [0], [0], [{}]
+        steps = Counter()
         for example in examples:
-            self._insert([char_class(c) for c in example])
+            self._insert(example.translate(CLASSES))
+            steps.update([*example.translate(CLASSES), ""])
+        # How often each class, or the end (""), is the next step anywhere.
+        self.rarest = 1 / (steps.total() + 1)
+        self.shares = {c: n / steps.total() for c, n in steps.items()}
         self._alpha = math.sqrt(0.5 * math.log(2 / alpha))
         self._infer()
 
-    def _insert(self, classes: list[str]) -> None:
+    def _insert(self, classes: str) -> None:
         state = 0
         self.passes[0] += 1
         for c in classes:
@@ -159,74 +173,118 @@ class Automaton:
             self._fold(red, blue)
 
     def bits(self, token: str) -> float:
-        """Log2 probability of ``token``; unseen steps cost as much as a rare one."""
+        """Log2 probability of ``token``.
+
+        A small share of every step goes to how often its class occurs anywhere,
+        so a token with one unusual turn is judged by its other characters.
+        """
         state, total = 0, 0.0
-        for char in token:
-            c = char_class(char)
+        for c in token.translate(CLASSES):
             edge = self.next[state].get(c)
-            seen = edge[1] if edge else 0
-            total += math.log2((seen + 0.05) / (self.passes[state] + 1)) - math.log2(CLASS_SIZES.get(c, 1))
+            seen = edge[1] / self.passes[state] if edge else 0.0
+            total += math.log2((1 - ANYWHERE) * seen + ANYWHERE * self.shares.get(c, self.rarest)) - math.log2(CLASS_SIZES.get(c, 1))
             state = edge[0] if edge else 0
-        return total + math.log2((self.ends[state] + 0.05) / (self.passes[state] + 1))
+        ending = self.ends[state] / max(1, self.passes[state])
+        return total + math.log2((1 - ANYWHERE) * ending + ANYWHERE * self.shares.get("", self.rarest))
 
 
 SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("value", pa.string())])
 SPAN_DDL = "array<struct<start:int,end:int,kind:string,value:string>>"
 
 
-def _bounded_sample(values: DataFrame, n: int) -> list[str]:
-    """At most ``n`` distinct values, those with the smallest hashes."""
-    chosen = values.distinct().orderBy(F.xxhash64("value"), "value").limit(n)
-    return [r["value"] for r in chosen.collect()]
+class FewestHashes:
+    """Keeps the ``n`` distinct values with the smallest checksums of all that are added."""
+
+    def __init__(self, n: int):
+        self.n, self.limit, self.kept = n, 1 << 32, {}
+
+    def add(self, values: Iterable[str]) -> None:
+        for value in values:
+            mark = crc32(value.encode())
+            if mark < self.limit:
+                self.kept[value] = mark
+        if len(self.kept) > 4 * self.n:
+            self.trim()
+
+    def trim(self) -> dict[str, int]:
+        if len(self.kept) > self.n:
+            self.kept = dict(sorted(self.kept.items(), key=lambda kept: (kept[1], kept[0]))[:self.n])
+            self.limit = max(self.kept.values(), default=0) + 1
+        return self.kept
+
+
+def sample_tokens(rows: DataFrame, n_known: int, n_ordinary: int) -> tuple[list[str], list[str]]:
+    """Distinct values of known secrets and other tokens, at most so many, drawn by hash from all whole texts."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labelled, ordinary = FewestHashes(n_known), FewestHashes(n_ordinary)
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                secrets = known_secrets(text)
+                labelled.add({s[3] for s in secrets})
+                ordinary.add({t[2] for t in tokens_apart(text, secrets)} if secrets else set(TOKEN.findall(text)))
+        for sample, known in ((labelled, True), (ordinary, False)):
+            kept = sample.trim()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([known] * len(kept), pa.bool_()), pa.array(list(kept), pa.string()), pa.array(kept.values(), pa.int64())],
+                names=["known", "value", "mark"],
+            )
+
+    drawn = stored(rows.select("text").mapInArrow(draw, "known boolean, value string, mark long").distinct(), "secret_samples")
+    chosen = lambda known, n: drawn.where(F.col("known") == known).orderBy("mark", "value").limit(n).collect()
+    labelled = {r["value"]: None for r in chosen(True, n_known)}
+    return list(labelled), [r["value"] for r in chosen(False, n_ordinary) if r["value"] not in labelled]
+
+
+class FormatJudge:
+    """Tells tokens that are built like credentials from ordinary ones."""
+
+    def __init__(self, labelled: list[str], ordinary: list[str], min_bits: float):
+        self.credentials, self.background = Automaton(labelled), Automaton(ordinary)
+        self.min_bits, self.verdicts = min_bits, {}
+
+    def is_credential(self, token: str) -> bool:
+        built = token.translate(CLASSES)
+        if built not in self.verdicts:
+            if len(self.verdicts) >= REMEMBERED:
+                self.verdicts.clear()
+            gain = self.credentials.bits(token) - self.background.bits(token)
+            self.verdicts[built] = gain >= max(self.min_bits * len(token), MIN_TOTAL_BITS)
+        return self.verdicts[built]
+
+    def find(self, text: str, secrets: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str, str]]:
+        """(start, end, kind, value) of the tokens apart from ``secrets`` that are built like credentials."""
+        if not any(map(self.is_credential, set(TOKEN.findall(text)))):
+            return []
+        return [(start, end, "format", t) for start, end, t in tokens_apart(text, secrets) if self.is_credential(t)]
 
 
 def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                 fit_tokens: int = FIT_TOKENS, min_bits: float = MIN_BITS) -> DataFrame:
+                 fit_tokens: int = FIT_TOKENS, fit_ordinary: int = FIT_ORDINARY, min_bits: float = MIN_BITS) -> DataFrame:
     """Id and ``secrets`` (start, end, kind, value; ends exclusive, in characters) of every text.
 
     Kinds: ``assign``, ``access`` and ``hex`` are the known forms, ``format``
-    is a token built like them.  Sorted by start, then kind.  A null or empty
-    text has none; repeated rows get the same spans; other columns are not
-    read.  Texts are read once; the automata are inferred from at most
-    ``fit_tokens`` distinct credentials and as many ordinary tokens.
+    is a token built like them; every token of ``SHORTEST_VALUE`` characters or
+    more is scored.  Sorted by start, then kind.  A null or empty text has none;
+    repeated rows get the same spans; other columns are not read.  The automata
+    are inferred from at most ``fit_tokens`` distinct credentials and
+    ``fit_ordinary`` other tokens, drawn from all texts; without a credential no
+    ``format`` is reported.
     """
     rows = docs.select(
         F.col(f"`{id_column}`").alias("key"), F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text")
     )
     kind = rows.schema["key"].dataType.simpleString()
+    labelled, ordinary = sample_tokens(rows, fit_tokens, fit_ordinary)
+    judge = FormatJudge(labelled, ordinary, min_bits) if labelled else None
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            secrets, others, ordinary = [], [], []
+            out = []
             for text in batch.column("text").to_pylist():
                 found = known_secrets(text)
-                secrets.append([dict(start=s, end=e, kind=k, value=v) for s, e, k, v in found])
-                others.append([dict(start=s, end=e, kind="format", value=v) for s, e, v in other_tokens(text, found)])
-                ordinary.append(next((w for w in text[-400:].split() if len(w) >= 8 and w.isascii()), None))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(secrets, pa.list_(SPAN)), pa.array(others, pa.list_(SPAN)),
-                 pa.array(ordinary, pa.string())],
-                names=["key", "secrets", "others", "ordinary"],
-            )
-
-    found = stored(
-        rows.mapInArrow(find, f"key {kind}, secrets {SPAN_DDL}, others {SPAN_DDL}, ordinary string"), "secret_scan"
-    )
-    labelled = _bounded_sample(found.select(F.explode("secrets.value").alias("value")), fit_tokens)
-    secret_like = set(labelled)
-    ordinary = _bounded_sample(found.select(F.col("ordinary").alias("value")).where("value is not null"), fit_tokens)
-    credentials, background = Automaton(labelled), Automaton([w for w in ordinary if w not in secret_like])
-
-    def is_credential(token: str) -> bool:
-        return credentials.bits(token) - background.bits(token) >= min_bits * len(token)
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for secrets, others in zip(batch.column("secrets").to_pylist(), batch.column("others").to_pylist()):
-                more = [s for s in others if is_credential(s["value"])] if labelled else []
-                out.append(sorted(secrets + more, key=lambda s: (s["start"], KINDS.index(s["kind"]))))
+                found = sorted(found + (judge.find(text, found) if judge else []), key=lambda s: (s[0], KINDS.index(s[2])))
+                out.append([dict(start=s, end=e, kind=k, value=v) for s, e, k, v in found])
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(out, pa.list_(SPAN))], names=["key", "secrets"])
 
-    judged = found.select("key", "secrets", "others").mapInArrow(judge, f"key {kind}, secrets {SPAN_DDL}")
-    return judged.withColumnRenamed("key", id_column)
+    return rows.mapInArrow(scan, f"key {kind}, secrets {SPAN_DDL}").withColumnRenamed("key", id_column)
