@@ -59,9 +59,14 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        # Added tokens are found by their exact text; a word that holds one is left to the tokeniser.
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._ids: dict[bytes, bytes] = {}
 
+    def _special(self, text: str) -> bool:
+        """Whether ``text`` holds an added token, in any case."""
+        return any(token.lower() in text.lower() for token in self._added)
+
     def _learn(self, words: list[bytes]) -> None:
         # A word of plain letters needs none of the tokeniser's preparation, only its merges.
         merge = self._tokenizer.model.tokenize
@@ -75,7 +80,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # The tokeniser lower-cases anyway; doing it here first, where that is safe, leaves fewer words.
-        split = [(t.lower() if t.isascii() else t).encode().split() for t in texts]
+        split = [(t if self._special(t) or not t.isascii() else t.lower()).encode().split() for t in texts]
         new = set(chain.from_iterable(split)).difference(self._ids)
         if len(self._ids) + len(new) > REMEMBERED_WORDS:
             self._ids.clear()
@@ -84,7 +89,7 @@ class WordTokenizer:
         ends = {}
         for word in new:
             core = word.rstrip(TAIL)
-            if core and core != word and core[-1:].isalpha():
+            if core and core != word and core[-1:].isalpha() and not self._special(word.decode()):
                 ends[word] = core
         parts = set(chain.from_iterable((core, word[len(core):]) for word, core in ends.items()))
         self._learn([w for w in (new - ends.keys()) | parts if w not in self._ids])
@@ -159,35 +164,16 @@ class Packer:
                     break
             gap = round(min(left[0] * room[0], left[2] * room[2]))
             longest = int(np.where(needs[:, 0] == PLACED, -1, needs[:, 0]).argmax())
-            if waiting and (not sequence or gap >= SHORTEST_CUT and left[1] * room[1] > 0.5):
-                head, tail = self.pool[longest].cut(max(1, gap))
+            # Neither part of a piece that is cut to fill a gap may be a mere fragment.
+            part = min(gap, self.pool[longest].length - SHORTEST_CUT) if sequence else max(1, gap)
+            if waiting and (not sequence or part >= SHORTEST_CUT and left[1] * room[1] > 0.5):
+                head, tail = self.pool[longest].cut(part)
                 sequence.append(head)
                 self.pool[longest] = tail
                 needs[longest] = np.array([tail.length, 1, tail.loss()]) / room
             self.done.append(sequence)
         self.pool = [p for p, need in zip(self.pool, needs) if need[0] != PLACED]
 
-    def finish(self) -> None:
-        """Pack all that waits; cut sequences that stay short at powers of two, which need no padding."""
-        self.pack(0)
-        whole, self.done = self.done, []
-        for sequence in whole:
-            length = sum(p.length for p in sequence)
-            if self.limits.tokens - length < SHORTEST_CUT:
-                self.done.append(sequence)
-                continue
-            while length:
-                room, part = 1 << (length.bit_length() - 1), []
-                length -= room
-                while room:
-                    piece = sequence.pop(0)
-                    if piece.length > room:
-                        piece, rest = piece.cut(room)
-                        sequence.insert(0, rest)
-                    part.append(piece)
-                    room -= piece.length
-                self.done.append(part)
-
 
 def pack_examples(
     examples: DataFrame,
@@ -252,7 +238,7 @@ def pack_examples(
                 if len(packer.pool) > POOL_PIECES:
                     packer.pack(POOL_PIECES // 2)
                 yield from filled()
-        packer.finish()
+        packer.pack(0)
         yield from filled()
 
     packed = rows.mapInArrow(pack, (

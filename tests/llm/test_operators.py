@@ -162,7 +162,7 @@ def test_packing_keeps_all_limits_with_prompts():
         n = rng.randint(1, 150)
         total += n
         packer.add(packing.Piece(i, b"", 0, n, n, rng.randint(0, n)))
-    packer.finish()
+    packer.pack(0)
     assert sum(p.length for s in packer.done for p in s) == total
     for s in packer.done:
         assert sum(p.length for p in s) <= 64 and len(s) <= 3 and sum(p.loss() for p in s) <= 20
