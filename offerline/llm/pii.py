@@ -168,8 +168,8 @@ def revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
     """
     near = known_spans(found.select("row", F.explode(passages(F.col("text"))).alias("p")).select("row", "p.*"), "here")
     bare = F.col("around")
-    for kind in KINDS:
-        bare = F.regexp_replace(bare, PATTERNS[kind], " ")
+    for pattern in (PATTERNS | {"card": r"(?:[0-9][\x20-]?){12,}[0-9]"}).values():
+        bare = F.regexp_replace(bare, pattern, " ")
     beside = near.select("row", "around", F.explode(_entities()).alias("entity")).select(
         "row", "entity", F.explode(F.array_distinct(words(bare))).alias("term")
     )
