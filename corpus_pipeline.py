@@ -19,13 +19,19 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules, by themselves or with their host."""
+    """Drop documents that fail the quality rules, by themselves or with their host; null texts fail."""
     return quality_rules.apply_quality_rules(docs).where("kept").select("doc.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, in none of the labelled languages, or in no single one with any certainty."""
+    """Drop documents without letters, in none of the labelled languages, or in no single one with any certainty.
+
+    A table without any labelled text gives nothing to tell languages by: then
+    every text with a letter stays.
+    """
     model = language_id.fit_languages(docs, tokenizer_file("piece_bpe_32k.model"), with_limits=True)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language_id.identify_languages(docs, model)
     sure = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return judged.where(sure).select("doc.*")
@@ -44,14 +50,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data in the texts, and the terms that disclose it; ``n_chars`` follows the new text."""
+    """Replace personal data in the texts, and the terms that disclose it; ``n_chars`` follows the new text.
+
+    A null text becomes an empty one.
+    """
     found = pii.find_personal_data(docs).withColumn("clean", pii.sanitised_text())
     new = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
     return found.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into training sequences; one row per piece, with its ids."""
+    """Tokenise the documents and pack them into training sequences; one row per piece, with its ids.
+
+    A null or empty text is its end id alone.
+    """
     return packing.pack_examples(docs, tokenizer_file("word_bpe_49k.json"))
 
 
@@ -65,7 +77,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over ``documents``; returns the packed sequences."""
+    """All stages over ``documents``; returns the packed sequences, none for an empty table."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, data_dir), f"pipeline_{name.replace(' ', '_')}")
