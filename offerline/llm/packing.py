@@ -60,12 +60,12 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_file(path)
         # Added tokens are found by their exact text; a word that holds one is left to the tokeniser.
-        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = [t.content.lower() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._ids: dict[bytes, bytes] = {}
 
-    def _special(self, text: str) -> bool:
-        """Whether ``text`` holds an added token, in any case."""
-        return any(token.lower() in text.lower() for token in self._added)
+    def _special(self, lowered: str) -> bool:
+        """Whether a text in lower case may hold an added token."""
+        return any(token in lowered for token in self._added)
 
     def _learn(self, words: list[bytes]) -> None:
         # A word of plain letters needs none of the tokeniser's preparation, only its merges.
@@ -80,7 +80,10 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # The tokeniser lower-cases anyway; doing it here first, where that is safe, leaves fewer words.
-        split = [(t if self._special(t) or not t.isascii() else t.lower()).encode().split() for t in texts]
+        lowered = [t.lower() for t in texts]
+        special = [self._special(low) for low in lowered]
+        careful = any(special)
+        split = [(t if odd or not t.isascii() else low).encode().split() for t, low, odd in zip(texts, lowered, special)]
         new = set(chain.from_iterable(split)).difference(self._ids)
         if len(self._ids) + len(new) > REMEMBERED_WORDS:
             self._ids.clear()
@@ -89,7 +92,7 @@ class WordTokenizer:
         ends = {}
         for word in new:
             core = word.rstrip(TAIL)
-            if core and core != word and core[-1:].isalpha() and not self._special(word.decode()):
+            if core and core != word and core[-1:].isalpha() and not (careful and self._special(word.decode().lower())):
                 ends[word] = core
         parts = set(chain.from_iterable((core, word[len(core):]) for word, core in ends.items()))
         self._learn([w for w in (new - ends.keys()) | parts if w not in self._ids])

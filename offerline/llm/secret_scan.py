@@ -231,7 +231,14 @@ def sample_tokens(rows: DataFrame, n_known: int, n_ordinary: int) -> tuple[list[
             )
 
     drawn = stored(rows.select("text").mapInArrow(draw, "known boolean, value string, mark long").distinct(), "secret_samples")
-    chosen = lambda known, n: drawn.where(F.col("known") == known).orderBy("mark", "value").limit(n).collect()
+
+    def chosen(known: bool, n: int) -> list:
+        rows = drawn.where(F.col("known") == known)
+        share = 1.5 * n / max(1, rows.count())
+        if share < 1:  # leave out what cannot be among the first, so that no task sends many rows to the driver
+            rows = rows.where(F.col("mark") <= rows.agg(F.percentile_approx("mark", share)).first()[0])
+        return rows.orderBy("mark", "value").limit(n).collect()
+
     labelled = {r["value"]: None for r in chosen(True, n_known)}
     return list(labelled), [r["value"] for r in chosen(False, n_ordinary) if r["value"] not in labelled]
 
