@@ -1,19 +1,20 @@
 """Structured Streaming ingest of the deal topic into the keyed deal table.
 
-Plan per micro-batch: decode the JSON values, drop keyless and undecodable
-messages, and write the keyed messages as that batch's slice of the table
-log (narrow work only, no shuffle per batch).  The slice is written by batch id
-with overwrite, so a batch that Spark replays after a crash leaves the table
+Plan per micro-batch: decode the JSON values once and write every message to
+that batch's slice of the table log, keyed ones as deal rows and all others
+unchanged with the reason why they are set aside (narrow work only, no shuffle
+per batch).  The slice is written by batch id with overwrite, so a batch that Spark replays after a crash leaves the table
 exactly as one application would; offsets are checkpointed per query at an
 explicit location, so a restart resumes where the last committed batch
 ended.  Readers resolve the table as "stored rows, replaced by the latest
 logged message per deal id", ordering messages by broker time, partition
 and offset, so the number and size of batches never change the result.
 
-Messages that cannot be written go to a quarantine table with the reason:
-values that are no JSON object, messages without a deal id and, when a
-batch's write fails, the whole batch; then the stream goes on.  If the
-quarantine write also fails, the error is raised.
+The quarantine table shows the messages set aside: values that are no JSON
+object, messages without a deal id and, when a batch's write fails, the whole
+batch; then the stream goes on.  A failed batch replaces its own slice, so a
+message is either a deal row or set aside.  If that write also fails, the error
+is raised.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from offerline.operators import messages as M
-from offerline.schemas import DEAL_COLUMNS, ENVELOPE
+from offerline.schemas import DEAL_COLUMNS
 from offerline.sources.versioned import write_version
 from offerline.streaming.source import TopicSource, read_topic_stream
 
@@ -35,6 +36,11 @@ log = logging.getLogger(__name__)
 DEFAULT_TRIGGER = "30 seconds"
 DATABASE = "deals_ks"
 LOG_COLUMNS = DEAL_COLUMNS + ["broker_time", "partition", "offset"]
+LOGGED = (
+    "deal_id string, user_id string, item string, retailer string, price double, discount string, url string, "
+    "original_timestamp string, processed_timestamp timestamp, broker_time timestamp, partition int, offset long, "
+    "topic string, reason string, key binary, value binary"
+)
 
 
 @dataclass
@@ -52,12 +58,8 @@ class DealTable:
         return os.path.join(self.root, "log")
 
     @property
-    def quarantine(self) -> str:
-        return os.path.join(self.root, "quarantine")
-
-    @property
-    def batches(self) -> str:
-        return os.path.join(self.root, "batches")
+    def repaired(self) -> str:
+        return os.path.join(self.root, "repaired")
 
     @property
     def current(self) -> str:
@@ -95,14 +97,33 @@ def publish_deals(spark: SparkSession, table: DealTable) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def logged_messages(spark: SparkSession, table: DealTable) -> DataFrame:
+    """Every message of every batch so far, with ``batch_id`` and the ``reason`` of those set aside."""
+    columns = f"{LOGGED}, batch_id long"
+    return spark.read.schema(columns).parquet(table.log) if _exists(spark, table.log) else spark.createDataFrame([], columns)
+
+
+def repaired_messages(spark: SparkSession, table: DealTable) -> DataFrame:
+    """Messages that were set aside and repaired since, with their ``outcome``."""
+    columns = f"{LOGGED}, outcome string"
+    return spark.read.schema(columns).parquet(table.repaired) if _exists(spark, table.repaired) else spark.createDataFrame([], columns)
+
+
+def written_messages(spark: SparkSession, table: DealTable) -> DataFrame:
+    """The messages that are rows of the deal table's log, ingested or repaired; repaired ones belong to no batch."""
+    repaired = repaired_messages(spark, table).where("outcome = 'applied'").withColumn("batch_id", F.lit(None).cast("long"))
+    columns = [*LOG_COLUMNS, "topic", "batch_id"]
+    return logged_messages(spark, table).where("reason is null").select(*columns).union(repaired.select(*columns))
+
+
 def quarantined_messages(spark: SparkSession, table: DealTable) -> DataFrame:
-    """Messages the ingest set aside, one row per topic position, with batch id and reason."""
-    columns = [*M.POSITION, "batch_id", "reason", "key", "value", "timestamp"]
-    if not _exists(spark, table.quarantine):
-        none = spark.createDataFrame([], ENVELOPE).select("*", F.lit(0).cast("long").alias("batch_id"), F.lit("").alias("reason"))
-        return none.select(*columns)
-    stored = spark.read.parquet(table.quarantine).withColumn("batch_id", F.col("batch_id").cast("long"))
-    return stored.dropDuplicates(M.POSITION).select(*columns)
+    """Messages set aside and not repaired, one row per topic position, with batch id and reason."""
+    logged = logged_messages(spark, table)
+    # A copy of a message whose batch failed may have been written with another batch.
+    failed = logged.where("reason = 'write_failed'").join(logged.where("reason is null").select(*M.POSITION), M.POSITION, "left_anti")
+    aside = logged.where("reason <> 'write_failed'").unionByName(failed).withColumnRenamed("broker_time", "timestamp")
+    aside = aside.dropDuplicates(M.POSITION).select(*M.POSITION, "batch_id", "reason", "key", "value", "timestamp")
+    return aside.join(repaired_messages(spark, table).select(*M.POSITION), M.POSITION, "left_anti")
 
 
 def ensure_tables(spark: SparkSession, table: DealTable, initial: DataFrame | None = None, database: str = DATABASE):
@@ -127,31 +148,23 @@ def ensure_tables(spark: SparkSession, table: DealTable, initial: DataFrame | No
     )
 
 
-def batch_rows(batch: DataFrame) -> DataFrame:
-    """One micro-batch of envelopes -> its keyed messages as deal-table log rows.
+def batch_rows(batch: DataFrame, write_failed: bool = False) -> DataFrame:
+    """One micro-batch of envelopes -> one log row per message.
 
-    Narrow only (decode, filter, project): which message wins for a deal id
-    is decided when the table is read, by broker time, partition and offset,
-    so the batch needs no shuffle of its own and copies are harmless.
+    A keyed message becomes a deal row; any other keeps its key and value and
+    gets a ``reason``, as do all with ``write_failed``.  Narrow only (decode,
+    project): which message wins for a deal id is decided when the table is read, by
+    broker time, partition and offset, so the batch needs no shuffle of its own
+    and copies are harmless.
     """
-    msgs = M.keyed(M.decode_envelopes(batch))
-    return msgs.select(
-        *[c for c in DEAL_COLUMNS if c != "processed_timestamp"],
-        F.current_timestamp().alias("processed_timestamp"),
-        "broker_time",
-        "partition",
-        "offset",
-    ).select(*LOG_COLUMNS)
-
-
-def set_aside(batch: DataFrame, write_failed: bool = False) -> DataFrame:
-    """Envelopes of a batch that the deal table does not get, unchanged, with the reason."""
-    decoded = M.decode_envelopes(batch, keep=("key", "value"))
     reason = F.when(F.col("unparseable"), "unparseable").when(F.col("deal_id").isNull(), "no_id")
     if write_failed:
         reason = reason.otherwise("write_failed")
-    out = decoded.select(*M.POSITION, reason.alias("reason"), "key", "value", F.col("broker_time").alias("timestamp"))
-    return out.filter(F.col("reason").isNotNull())
+    msgs = M.decode_envelopes(batch, keep=("key", "value")).withColumn("reason", reason)
+    aside = F.col("reason").isNotNull()
+    return msgs.withColumn("processed_timestamp", F.current_timestamp()).select(
+        *LOG_COLUMNS, "topic", "reason", *[F.when(aside, F.col(c)).alias(c) for c in ("key", "value")]
+    )
 
 
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
@@ -179,33 +192,25 @@ class DealTableSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Spark plans no micro-batch when no new data arrived, so empty
-        # batches never reach the sink; the envelope count rides along as an
+        # batches never reach the sink; the counts ride along as an
         # observation of the write.
-        obs = Observation(f"deal_ingest_{batch_id}")
-        counted = batch.observe(obs, F.count(F.lit(1)).alias("envelopes"))
+        path, obs = self.slice_path(batch_id), Observation(f"deal_ingest_{batch_id}")
         try:
-            self.transform(counted).write.mode("overwrite").parquet(self.slice_path(batch_id))
-            envelopes = int(obs.get["envelopes"])
-            log.info("deal ingest batch %s: %s envelopes", batch_id, envelopes)
-            read = batch.sparkSession.range(1).select(F.lit(envelopes).cast("long").alias("input_rows"))
-            read.write.mode("overwrite").parquet(os.path.join(self.table.batches, f"batch_id={batch_id}"))
+            rows = self.transform(batch).observe(obs, F.count(F.lit(1)).alias("read"), F.count("reason").alias("aside"))
+            rows.write.mode("overwrite").parquet(path)
             if self.cassandra_options:
-                written = batch.sparkSession.read.parquet(self.slice_path(batch_id)).select(*LOG_COLUMNS)
+                written = batch.sparkSession.read.parquet(path).where("reason is null").select(*LOG_COLUMNS)
                 latest = M.latest_by_key(written, "deal_id", M.LATEST_ORDER, LOG_COLUMNS).select(*DEAL_COLUMNS)
                 latest.write.format(CASSANDRA_FORMAT).options(**self.cassandra_options).mode("append").save()
-            aside = set_aside(batch)
+            log.info("deal ingest batch %s: %s messages, %s set aside", batch_id, obs.get["read"], obs.get["aside"])
         except Exception:
-            log.exception("deal ingest batch %s failed; quarantining it", batch_id)
-            aside = set_aside(batch, write_failed=True)
-        aside.write.mode("overwrite").parquet(os.path.join(self.table.quarantine, f"batch_id={batch_id}"))
+            log.exception("deal ingest batch %s failed; setting it aside", batch_id)
+            batch_rows(batch, write_failed=True).write.mode("overwrite").parquet(path)
 
 
 def streamed_messages(spark: SparkSession, table: DealTable) -> DataFrame:
     """The latest message per deal id among those streamed so far, stored rows left out."""
-    if not _exists(spark, table.log):
-        return spark.createDataFrame([], spark.read.parquet(table.base).schema)
-    logged = spark.read.parquet(table.log).select(*LOG_COLUMNS)
-    return M.latest_by_key(logged, "deal_id", M.LATEST_ORDER, DEAL_COLUMNS)
+    return M.latest_by_key(written_messages(spark, table), "deal_id", M.LATEST_ORDER, DEAL_COLUMNS)
 
 
 def _resolve(candidates: DataFrame) -> DataFrame:
@@ -260,11 +265,11 @@ def _candidates(spark: SparkSession, table: DealTable, upto: int | None = None)
             F.lit(None).cast("long").alias("offset"),
             F.lit(0).alias("_from_message"),
         )
-    if not _exists(spark, table.log):
-        return start
-    logged = spark.read.parquet(table.log).filter(F.col("batch_id") >= through)
+    # Repaired messages may be older than a compaction; merging them again changes nothing.
+    since = F.col("batch_id").isNull() | (F.col("batch_id") >= through)
     if upto is not None:
-        logged = logged.filter(F.col("batch_id") < upto)
+        since &= F.col("batch_id").isNull() | (F.col("batch_id") < upto)
+    logged = written_messages(spark, table).where(since)
     return start.unionByName(logged.select(*LOG_COLUMNS, F.lit(1).alias("_from_message")))
 
 
@@ -335,11 +340,12 @@ def run_until_drained(query) -> None:
 
 
 def batch_stats(spark: SparkSession, table: DealTable, query) -> DataFrame:
-    """Every micro-batch the sink has stored: id, input rows, and whether ``query`` is alive now.
+    """Every micro-batch so far: id, messages read, deal rows written, and whether ``query`` is alive now.
 
     Read from what each batch wrote, since a query itself remembers only its
     latest batches.
     """
-    schema = "input_rows long, batch_id long"
-    stored = spark.read.schema(schema).parquet(table.batches) if _exists(spark, table.batches) else spark.createDataFrame([], schema)
-    return stored.select("batch_id", "input_rows", F.lit(bool(query.isActive)).alias("query_active"))
+    counted = logged_messages(spark, table).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("input_rows"), F.count_if(F.col("reason").isNull()).alias("rows_written")
+    )
+    return counted.withColumn("query_active", F.lit(bool(query.isActive)))

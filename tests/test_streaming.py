@@ -28,6 +28,13 @@ def _batch_merge(spark, data_dir):
     return M.current_deals(stored, read_table(spark, data_dir, "deal_envelopes")).select(*COLS)
 
 
+def each_set_aside_once(spark, table, data_dir):
+    """Every message is in the quarantine and none in the table, though the failure may come after the write."""
+    positions = read_table(spark, data_dir, "deal_envelopes").select(*M.POSITION).distinct().count()
+    assert I.quarantined_messages(spark, table).count() == positions
+    assert I.written_messages(spark, table).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_stream_equals_batch_merge(spark, data_root, folder):
     data = os.path.join(data_root, folder)
@@ -91,7 +98,7 @@ def test_failed_batch_is_quarantined_and_stream_goes_on(spark, sf0001):
     q = I.start_ingest(spark, table_source(sf0001), table, query_name="t_q", available_now=True,
                        sink=I.DealTableSink(table, transform=broken))
     I.run_until_drained(q)
-    assert spark.read.parquet(table.quarantine).count() == read_table(spark, sf0001, "deal_envelopes").count()
+    each_set_aside_once(spark, table, sf0001)
 
 
 def test_upsert_twice_equals_once(spark, sf0001):
@@ -130,7 +137,7 @@ def test_missing_cassandra_connector_quarantines_and_goes_on(spark, sf0001):
     sink = I.DealTableSink(table, cassandra_options={"keyspace": "deals_ks", "table": "deals"})
     q = I.start_ingest(spark, table_source(sf0001), table, query_name="t_cass", available_now=True, sink=sink)
     I.run_until_drained(q)
-    assert spark.read.parquet(table.quarantine).count() == read_table(spark, sf0001, "deal_envelopes").count()
+    each_set_aside_once(spark, table, sf0001)
 
 
 def test_batch_stats_account_for_every_envelope(spark, sf0001):
