@@ -19,8 +19,8 @@ from offerline.schemas import DEAL_MESSAGE, MESSAGE_FIELDS
 CORRUPT = "_corrupt_record"
 _DECODE_SCHEMA = StructType(DEAL_MESSAGE.fields + [StructField(CORRUPT, StringType())])
 # Forms that Spark's parser accepts by default although they are not JSON.
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **_STRICT}
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **STRICT}
 
 
 def _col(c) -> Column:

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from offerline.functions.json_codec import CORRUPT, decode_message, is_json_object, is_one_value, value_text
+from offerline.functions.json_codec import CORRUPT, STRICT, decode_message, is_json_object, is_one_value, value_text
 from offerline.functions.text import is_blank
-from offerline.schemas import DEAL_COLUMNS
+from offerline.schemas import DEAL_COLUMNS, MESSAGE_FIELDS
 
 MESSAGE_COLUMNS = ["deal_id", "user_id", "item", "retailer", "price", "discount", "original_timestamp", "url"]
 POSITION = ["topic", "partition", "offset"]
@@ -194,3 +195,36 @@ def rejection_reason(decoded: DataFrame) -> Column:
         .when(is_blank("deal_id"), F.lit("blank_id"))
         .when(F.col("price").isNull() | ~(F.col("price") > 0), F.lit("bad_price"))
     )
+
+
+def share_messages(envelopes: DataFrame, salt: str) -> DataFrame:
+    """Distinct envelopes with pseudonymous users: position, timestamp, key, ``user_key`` and the new value.
+
+    A value that is one JSON object keeps the eight message fields that it has,
+    their JSON values unchanged, but for a user id, which becomes its salted hash;
+    unknown fields could name the user and go.  Any other value becomes null.
+    """
+    decoded = decode_envelopes(distinct_envelopes(envelopes), keep=("key", "value"))
+    text = value_text("value")
+    user_key = F.sha2(F.concat(F.lit(salt), F.col("user_id")), 256)
+    parsed = F.from_json(text, StructType([StructField(f, StringType()) for f in MESSAGE_FIELDS]), STRICT)
+    shared = decoded.select(*POSITION, F.col("broker_time").alias("timestamp"), "key", user_key.alias("user_key"),
+                            "unparseable", "price", parsed.alias("_f"), F.try_parse_json(text).alias("_json"))
+
+    def field(name: str) -> Column:
+        """``"name":value``, or null where the field is absent."""
+        raw = F.col("user_key" if name == "user_id" else f"_f.{name}")
+        kind = F.schema_of_variant(F.variant_get("_json", f"$.{name}", "variant"))
+        # A text with a repeated field has no variant; its fields count as text, its price as decoded.
+        is_text = F.coalesce(kind == "STRING", F.col("price").isNull() if name == "price" else F.lit(True))
+        quoted = F.to_json(F.struct(raw.alias(name)))
+        return (
+            F.when(kind == "VOID", f'"{name}":null')
+            .when(raw.isNotNull() & (is_text | F.lit(name == "user_id")), F.substring(quoted, F.lit(2), F.length(quoted) - 2))
+            .when(raw.isNotNull(), F.concat(F.lit(f'"{name}":'), raw))
+        )
+
+    value = F.concat(F.lit("{"), F.concat_ws(",", *[field(f) for f in MESSAGE_FIELDS]), F.lit("}"))
+    return shared.select(
+        *POSITION, "timestamp", "key", "user_key", F.when(~F.col("unparseable"), F.encode(value, "UTF-8")).alias("value")
+    )

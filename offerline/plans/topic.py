@@ -19,7 +19,7 @@ from offerline.operators import messages as M
 from offerline.operators.sequence import number_within_key
 from offerline.schemas import DEAL_COLUMNS
 from offerline.session import job_folder
-from offerline.sources.tables import read_table
+from offerline.sources.tables import read_table, table_path
 from offerline.sources.versioned import write_version
 
 FIELDS = M.MESSAGE_COLUMNS
@@ -226,6 +226,17 @@ def upsert_deals(spark: SparkSession, data_dir: str, target: str | None = None)
     return spark.read.parquet(path)
 
 
+def share_deal_topic(spark: SparkSession, data_dir: str, salt: str = "s3cr3t", target: str | None = None) -> DataFrame:
+    """Write a copy of the topic with pseudonymous users, which can be replayed and ingested like the original.
+
+    The copy is the table ``deal_envelopes`` of the folder ``target``; its
+    ``user_key`` joins the one of ``pseudonymize_users`` with the same salt.
+    """
+    path = table_path(target or job_folder(spark, "shared_topic"), "deal_envelopes")
+    M.share_messages(_envelopes(spark, data_dir), salt).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deals whose newest price is below the version before it.
 

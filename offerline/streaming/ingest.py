@@ -123,7 +123,8 @@ def quarantined_messages(spark: SparkSession, table: DealTable) -> DataFrame:
     failed = logged.where("reason = 'write_failed'").join(logged.where("reason is null").select(*M.POSITION), M.POSITION, "left_anti")
     aside = logged.where("reason <> 'write_failed'").unionByName(failed).withColumnRenamed("broker_time", "timestamp")
     aside = aside.dropDuplicates(M.POSITION).select(*M.POSITION, "batch_id", "reason", "key", "value", "timestamp")
-    return aside.join(repaired_messages(spark, table).select(*M.POSITION), M.POSITION, "left_anti")
+    mended = repaired_messages(spark, table).where("outcome <> 'unrepairable'").select(*M.POSITION)
+    return aside.join(mended, M.POSITION, "left_anti")
 
 
 def ensure_tables(spark: SparkSession, table: DealTable, initial: DataFrame | None = None, database: str = DATABASE):
