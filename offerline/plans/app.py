@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerline.functions.text import normalized_key
+from offerline.functions.text import discount_value, normalized_key
 from offerline.functions.times import parse_event_time
+from offerline.operators import messages as M
 from offerline.operators import recommend as R
 from offerline.operators.offers import uuid_text
+from offerline.operators.searches import best_new_deals, latest_searches
 from offerline.session import job_folder
 from offerline.sources.tables import read_table
 from offerline.plans.streams import ingest_deal_stream
+from offerline.plans.topic import DECODED_MESSAGES_CTE, DISCOUNT_NUMBER_SQL
 from offerline.sources.versioned import write_version
 from offerline.streaming.ingest import DATABASE, DealTable, ensure_tables, show_in_catalog
 
@@ -138,6 +141,16 @@ def backtest_recommendations(
     return R.recommendation_hits(recommended, events.filter(F.col("ts") >= moment), snapshots)
 
 
+def new_deals_for_searches(spark: SparkSession, data_dir: str, min_discount: float = 20.0, k: int = 5) -> DataFrame:
+    """For each search of each user the ``k`` biggest discounts that arrived since they last ran it."""
+    columns = ["deal_id", "item", "discount"]
+    messages = M.keyed_messages(read_table(spark, data_dir, "deal_envelopes"), columns, distinct=False)
+    latest = M.latest_by_key(messages, "deal_id", M.LATEST_ORDER, [*columns, "broker_time"])
+    deals = latest.select("deal_id", "item", discount_value("discount").alias("discount_value"), F.col("broker_time").alias("arrived"))
+    asked = latest_searches(read_table(spark, data_dir, "collect_runs"))
+    return best_new_deals(asked, deals.where(F.col("discount_value") >= min_discount), k)
+
+
 def retailer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot retailer: views, clicks, purchases and purchase-per-view rate."""
     kinds = {"views": "view", "clicks": "click", "purchases": "purchase"}
@@ -245,6 +258,18 @@ SELECT user_id, rank, deal_id, dv / 100 AS score FROM (
 WHERE rank <= 5
 """
 
+NEW_DEALS_FOR_SEARCHES_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+asked AS (
+  SELECT user_id, trim(regexp_replace(lower(search_query), '[{_WS}]+', ' ', 'g')) AS search, max(started_at) AS since
+  FROM collect_runs WHERE user_id <> 'default_user' GROUP BY 1, 2),
+deal AS (
+  SELECT deal_id, trim(regexp_replace(lower(item), '[{_WS}]+', ' ', 'g')) AS item, broker_time, {DISCOUNT_NUMBER_SQL} AS dv FROM latest)
+SELECT user_id, search, CAST(row_number() OVER w AS INTEGER) AS rank, deal_id, dv AS discount_value
+FROM asked JOIN deal ON contains(item, search) AND broker_time > since WHERE search <> '' AND dv >= 20
+WINDOW w AS (PARTITION BY user_id, search ORDER BY dv DESC, deal_id) QUALIFY row_number() OVER w <= 5
+"""
+
 RETAILER_CONVERSION_SQL = f"""
 WITH {EVENTS_CTE}
 SELECT s.retailer, count(*) FILTER (WHERE t = 'view') AS views, count(*) FILTER (WHERE t = 'click') AS clicks,

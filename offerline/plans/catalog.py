@@ -17,8 +17,10 @@ from offerline.functions.text import (
     normalized_key,
     price_label,
 )
-from offerline.functions.times import week_start
+from offerline.functions.times import parse_event_time, week_start
 from offerline.operators.catalog import deal_cards_of, resolve_retailer_name
+from offerline.operators.categories import learned_categories
+from offerline.operators.messages import current_deals
 from offerline.sources.tables import profiles, read_table
 
 
@@ -199,6 +201,23 @@ def snapshot_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def categorize_deals(spark: SparkSession, data_dir: str, cutoff: str = "2026-06-01T00:00:00Z") -> DataFrame:
+    """A category for every deal of the deal table, learned from the names of snapshots before ``cutoff``.
+
+    Later snapshots are judged too, beside their actual category, to show how
+    far the categories can be trusted.
+    """
+    moment, scraped = F.lit(cutoff).cast("timestamp"), parse_event_time("scraped_at")
+    snaps = _snapshots(spark, data_dir).select("id", F.col("product_name").alias("name"), "category", scraped.alias("at"))
+    deals = current_deals(
+        read_table(spark, data_dir, "stored_deals"), read_table(spark, data_dir, "deal_envelopes"), columns=["deal_id", "item"]
+    )
+    names = snaps.where(F.col("at") >= moment).select(
+        F.lit("snapshot").alias("source"), "id", F.lower("category").alias("actual"), "name"
+    ).union(deals.select(F.lit("deal"), "deal_id", F.lit(None).cast("string"), "item"))
+    return learned_categories(snaps.where(F.col("at") < moment), names).drop("name")
+
+
 def category_discount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly average discount and hot-deal share per (lower-cased) category."""
     s = _snapshots(spark, data_dir).select(

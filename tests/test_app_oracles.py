@@ -14,6 +14,7 @@ CASES = [
     (A.recommend_deals, A.RECOMMEND_DEALS_SQL),
     (A.cold_start_deals, A.COLD_START_DEALS_SQL),
     (A.retailer_conversion, A.RETAILER_CONVERSION_SQL),
+    (A.new_deals_for_searches, A.NEW_DEALS_FOR_SEARCHES_SQL),
     (A.backtest_recommendations, A.BACKTEST_RECOMMENDATIONS_SQL),
 ]
 
