@@ -142,7 +142,7 @@ def collect_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     table = I.DealTable(os.path.join(root, "table"))
     I.ensure_tables(spark, table, read_table(spark, data_dir, "stored_deals"))
     published = TopicSource(path=topic, recursive=True)
-    I.run_until_drained(I.start_ingest(spark, published, table, available_now=True))
+    I.drain(spark, published, table)
     return I.publish_deals(spark, table)
 
 

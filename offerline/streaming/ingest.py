@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from offerline.operators import messages as M
 from offerline.schemas import DEAL_COLUMNS
 from offerline.sources.versioned import write_version
-from offerline.streaming.source import TopicSource, read_topic_stream
+from offerline.streaming.source import TopicSource, read_topic_stream, run_until_drained, stream_trigger
 
 log = logging.getLogger(__name__)
 
@@ -168,6 +168,11 @@ def batch_rows(batch: DataFrame, write_failed: bool = False) -> DataFrame:
     )
 
 
+def stopped_by_user(error: Exception) -> bool:
+    """Whether a write ended because its query was stopped: such a batch has not failed and runs again at a restart."""
+    return any(sign in str(error) for sign in ("InterruptedException", "ClosedByInterrupt", "SPARK_JOB_CANCELLED", "cancelled job group"))
+
+
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
 
@@ -204,7 +209,9 @@ class DealTableSink:
                 latest = M.latest_by_key(written, "deal_id", M.LATEST_ORDER, LOG_COLUMNS).select(*DEAL_COLUMNS)
                 latest.write.format(CASSANDRA_FORMAT).options(**self.cassandra_options).mode("append").save()
             log.info("deal ingest batch %s: %s messages, %s set aside", batch_id, obs.get["read"], obs.get["aside"])
-        except Exception:
+        except Exception as error:
+            if stopped_by_user(error):
+                raise InterruptedError(f"deal ingest stopped within batch {batch_id}") from None
             log.exception("deal ingest batch %s failed; setting it aside", batch_id)
             batch_rows(batch, write_failed=True).write.mode("overwrite").parquet(path)
 
@@ -319,25 +326,19 @@ def start_ingest(
     The checkpoint is ``<table>/_checkpoints/<query_name>``, explicit and per
     query, so a restart with the same name resumes from committed offsets.
     """
-    stream = read_topic_stream(spark, source)
     writer = (
-        stream.writeStream.foreachBatch(sink or DealTableSink(table))
+        read_topic_stream(spark, source).writeStream.foreachBatch(sink or DealTableSink(table))
         .queryName(query_name)
         .option("checkpointLocation", os.path.join(table.checkpoints, query_name))
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
-
-
-def run_until_drained(query) -> None:
-    """Wait for an ``availableNow`` query to finish and surface its error."""
-    query.awaitTermination()
-    err = query.exception()
-    if err is not None:
-        raise RuntimeError(f"stream {query.name} failed: {err}")
+    return writer.trigger(**stream_trigger(source, available_now, trigger)).start()
+
+
+def drain(spark: SparkSession, source: TopicSource, table: DealTable, query_name: str = "deal_ingest"):
+    """Ingest all that ``source`` holds now; returns the ended query."""
+    query = start_ingest(spark, source, table, query_name, available_now=True)
+    run_until_drained(query, source)
+    return query
 
 
 def batch_stats(spark: SparkSession, table: DealTable, query) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from offerline.functions.text import discount_value
 from offerline.functions.times import parse_event_time
 from offerline.operators import messages as M
-from offerline.streaming.source import TopicSource, read_topic_stream
+from offerline.streaming.source import TopicSource, read_topic_stream, stream_trigger
 
 # Columns of the hot-deal sink; with the topic they name an envelope.
 HOT_COLUMNS = ["partition", "offset", "deal_id", "user_id", "item", "retailer", "price", "discount", "original_timestamp"]
@@ -71,13 +71,10 @@ def read_slices(spark: SparkSession, root: str, empty: DataFrame) -> DataFrame:
     return spark.read.parquet(root) if arrived else empty
 
 
-def start_sink(stream: DataFrame, sink, name: str, checkpoint: str, available_now: bool, trigger: str | None):
-    writer = stream.writeStream.foreachBatch(sink).queryName(name).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+def start_sink(spark: SparkSession, source: TopicSource, sink, name: str, checkpoint: str):
+    """Start passing all that ``source`` holds now to ``sink``; returns the running query."""
+    writer = read_topic_stream(spark, source).writeStream.foreachBatch(sink).queryName(name).option("checkpointLocation", checkpoint)
+    return writer.trigger(**stream_trigger(source, True, None)).start()
 
 
 def event_time_counts(stream: DataFrame, delay: str = "2 hours") -> DataFrame:
@@ -140,7 +137,7 @@ def start_event_time_counts(
         .queryName("late_deal_window_counts")
         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(**stream_trigger(source, available_now, "30 seconds"))
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
     spark.conf.set(key, str(state_partitions or max(2, spark.sparkContext.defaultParallelism // 4)))

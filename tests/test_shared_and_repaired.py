@@ -76,7 +76,7 @@ def test_repaired_messages_take_their_own_place(spark, tmp_path):
     envelopes(spark, values).write.parquet(f"{data}/deal_envelopes.parquet")
     table = I.DealTable(f"{data}/table")
     I.ensure_tables(spark, table, read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "stored_deals").limit(3))
-    I.run_until_drained(I.start_ingest(spark, table_source(data), table, query_name="t_repair", available_now=True))
+    I.drain(spark, table_source(data), table, "t_repair")
     aside = I.quarantined_messages(spark, table).count()
     outcomes = {r["offset"]: (r["outcome"], r["deal_id"]) for r in replay_quarantined(spark, table).collect()}
     assert len(outcomes) == aside == 13

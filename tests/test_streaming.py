@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from offerline.operators import messages as M
 from offerline.sources.tables import read_table
 from offerline.streaming import ingest as I
-from offerline.streaming.source import stage_topic_chunks, table_source
+from offerline.streaming.source import limited_source, run_until_drained, table_source
 from tests.oracle import assert_same_rows, rows_of_spark
 
 COLS = ["deal_id", "user_id", "item", "retailer", "price", "discount", "url", "original_timestamp"]
@@ -39,16 +39,15 @@ def each_set_aside_once(spark, table, data_dir):
 def test_stream_equals_batch_merge(spark, data_root, folder):
     data = os.path.join(data_root, folder)
     table = _table(spark, data)
-    I.run_until_drained(I.start_ingest(spark, table_source(data), table, query_name="t_all", available_now=True))
+    I.drain(spark, table_source(data), table, "t_all")
     streamed = I.read_deal_table(spark, table).select(*COLS)
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(_batch_merge(spark, data)), COLS)
 
 
 def test_rate_limited_batches_respect_cap_and_keep_result(spark, sf0001):
     table = _table(spark, sf0001)
-    env = read_table(spark, sf0001, "deal_envelopes")
-    source = stage_topic_chunks(env, os.path.join(table.root, "topic"), per_partition=40)
-    I.run_until_drained(I.start_ingest(spark, source, table, query_name="t_cap", available_now=True))
+    source = limited_source(sf0001, 40)
+    I.drain(spark, source, table, "t_cap")
     per_batch = spark.read.parquet(table.log).groupBy("batch_id", "partition").agg(F.countDistinct("offset").alias("n"))
     assert per_batch.agg(F.max("n")).collect()[0][0] <= 40
     assert per_batch.select("batch_id").distinct().count() > 1
@@ -73,8 +72,7 @@ class CrashOnce:
 
 def test_crash_and_restart_leave_one_application(spark, sf0001):
     table = _table(spark, sf0001)
-    env = read_table(spark, sf0001, "deal_envelopes")
-    source = stage_topic_chunks(env, os.path.join(table.root, "topic"), per_partition=15)
+    source = limited_source(sf0001, 15)
     q = I.start_ingest(spark, source, table, query_name="t_crash", available_now=True, sink=CrashOnce(table, 2))
     try:
         q.awaitTermination()
@@ -82,8 +80,7 @@ def test_crash_and_restart_leave_one_application(spark, sf0001):
         pass
     assert q.exception() is not None
     done_before = spark.read.parquet(table.log).select("batch_id").distinct().count()
-    q = I.start_ingest(spark, source, table, query_name="t_crash", available_now=True)
-    I.run_until_drained(q)
+    I.drain(spark, source, table, "t_crash")
     assert spark.read.parquet(table.log).select("batch_id").distinct().count() > done_before
     streamed = I.read_deal_table(spark, table).select(*COLS)
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(_batch_merge(spark, sf0001)), COLS)
@@ -97,7 +94,7 @@ def test_failed_batch_is_quarantined_and_stream_goes_on(spark, sf0001):
 
     q = I.start_ingest(spark, table_source(sf0001), table, query_name="t_q", available_now=True,
                        sink=I.DealTableSink(table, transform=broken))
-    I.run_until_drained(q)
+    run_until_drained(q, table_source(sf0001))
     each_set_aside_once(spark, table, sf0001)
 
 
@@ -113,10 +110,7 @@ def test_upsert_twice_equals_once(spark, sf0001):
 
 def test_compaction_keeps_the_table_and_later_batches_merge(spark, sf0001):
     table = _table(spark, sf0001)
-    env = read_table(spark, sf0001, "deal_envelopes")
-    source = stage_topic_chunks(env, os.path.join(table.root, "topic"), per_partition=30)
-    files = spark.read.parquet(os.path.join(table.root, "topic")).inputFiles()
-    source.max_files_per_trigger = max(1, len(files) // 3)
+    source = limited_source(sf0001, 30)
     q = I.start_ingest(spark, source, table, query_name="t_compact", available_now=True)
     while q.isActive and (q.lastProgress is None or q.lastProgress["batchId"] < 1):
         time.sleep(0.05)
@@ -124,7 +118,7 @@ def test_compaction_keeps_the_table_and_later_batches_merge(spark, sf0001):
     before = rows_of_spark(I.read_deal_table(spark, table).select(*COLS))
     assert I.compact_deal_table(spark, table) is not None
     assert_same_rows(rows_of_spark(I.read_deal_table(spark, table).select(*COLS)), before, COLS)
-    I.run_until_drained(I.start_ingest(spark, source, table, query_name="t_compact", available_now=True))
+    I.drain(spark, source, table, "t_compact")
     streamed = I.read_deal_table(spark, table).select(*COLS)
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(_batch_merge(spark, sf0001)), COLS)
     I.compact_deal_table(spark, table)
@@ -136,7 +130,7 @@ def test_missing_cassandra_connector_quarantines_and_goes_on(spark, sf0001):
     table = _table(spark, sf0001)
     sink = I.DealTableSink(table, cassandra_options={"keyspace": "deals_ks", "table": "deals"})
     q = I.start_ingest(spark, table_source(sf0001), table, query_name="t_cass", available_now=True, sink=sink)
-    I.run_until_drained(q)
+    run_until_drained(q, table_source(sf0001))
     each_set_aside_once(spark, table, sf0001)
 
 
@@ -148,3 +142,15 @@ def test_batch_stats_account_for_every_envelope(spark, sf0001):
     assert sum(r.input_rows for r in stats) == read_table(spark, sf0001, "deal_envelopes").count()
     assert all(0 <= r.rows_written <= r.input_rows for r in stats)
     assert not any(r.query_active for r in stats)
+
+
+def test_stops_at_any_moment_set_nothing_aside(spark, sf0001):
+    """Stopped again and again in the middle of batches, the stream still ends with every keyed message in the table."""
+    table, source = _table(spark, sf0001), limited_source(sf0001, 20)
+    for wait in (0.3, 0.6, 0.9, 1.2):
+        q = I.start_ingest(spark, source, table, query_name="t_stops", available_now=True)
+        time.sleep(wait)
+        q.stop()
+    I.drain(spark, source, table, "t_stops")
+    assert I.quarantined_messages(spark, table).where("reason = 'write_failed'").count() == 0
+    assert_same_rows(rows_of_spark(I.read_deal_table(spark, table).select(*COLS)), rows_of_spark(_batch_merge(spark, sf0001)), COLS)
