@@ -12,6 +12,8 @@ and only a bounded pool of pieces is held at a time.
 
 from __future__ import annotations
 
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,6 +35,11 @@ SHORTEST_CUT = 16
 PLACED = 1e9
 # Distinct words a task's tokeniser remembers.
 REMEMBERED_WORDS = 1_000_000
+# Words of these letters only are in composed form, and their lower case is the same everywhere.
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-þ]+").fullmatch
+# Byte-level vocabularies write a byte that is no printable Latin-1 sign as a later one: the first such byte as U+0100.
+PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_SIGNS = {b: 0x100 + n for n, b in enumerate(b for b in range(256) if b not in PRINTED)}
 TAIL = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -68,14 +75,20 @@ class WordTokenizer:
         return any(token in lowered for token in self._added)
 
     def _learn(self, words: list[bytes]) -> None:
-        # A word of plain letters needs none of the tokeniser's preparation, only its merges.
-        merge = self._tokenizer.model.tokenize
+        # A word of Latin letters needs none of the tokeniser's preparation, only its merges of bytes.
+        merge, texts, rest = self._tokenizer.model.tokenize, [], []
         for word in words:
+            text = word.decode()
             if word.isalpha():
-                self._ids[word] = np.asarray([t.id for t in merge(word.lower().decode())], "<u4").tobytes()
-        words = [w for w in words if not w.isalpha()]
-        texts = [w.decode() for w in words]
-        for word, found in zip(words, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                found = merge(text.lower())
+            elif LATIN(text):
+                found = merge(text.lower().encode().decode("latin-1").translate(BYTE_SIGNS))
+            else:
+                rest.append(word)
+                texts.append(text)
+                continue
+            self._ids[word] = struct.pack(f"<{len(found)}I", *[t.id for t in found])
+        for word, found in zip(rest, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             self._ids[word] = np.asarray(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -149,33 +162,33 @@ class Packer:
     def pack(self, leave: int) -> None:
         """Fill sequences until at most ``leave`` pieces wait."""
         room = np.array([self.limits.tokens, self.limits.segments, self.limits.loss_tokens], float)
-        needs = np.array([[p.length, 1, p.loss()] for p in self.pool], float).reshape(-1, 3) / room
+        needs = np.array([[p.length for p in self.pool], [1] * len(self.pool), [p.loss() for p in self.pool]], float) / room[:, None]
         waiting = len(self.pool)
         while waiting > leave:
             left, sequence = np.ones(3), []
             while True:
-                worth = needs @ left
-                worth[(needs > left + 1e-9).any(axis=1)] = -1
+                worth = left @ needs
+                worth[(needs > left[:, None] + 1e-9).any(axis=0)] = -1
                 best = int(worth.argmax()) if len(worth) else 0
                 if worth[best] <= 0:
                     break
                 sequence.append(self.pool[best])
-                left = left - needs[best]
-                needs[best] = PLACED
+                left = left - needs[:, best]
+                needs[:, best] = PLACED
                 waiting -= 1
                 if waiting == 0:
                     break
             gap = round(min(left[0] * room[0], left[2] * room[2]))
-            longest = int(np.where(needs[:, 0] == PLACED, -1, needs[:, 0]).argmax())
+            longest = int(np.where(needs[0] == PLACED, -1, needs[0]).argmax())
             # Neither part of a piece that is cut to fill a gap may be a mere fragment.
             part = min(gap, self.pool[longest].length - SHORTEST_CUT) if sequence else max(1, gap)
             if waiting and (not sequence or part >= SHORTEST_CUT and left[1] * room[1] > 0.5):
                 head, tail = self.pool[longest].cut(part)
                 sequence.append(head)
                 self.pool[longest] = tail
-                needs[longest] = np.array([tail.length, 1, tail.loss()]) / room
+                needs[:, longest] = np.array([tail.length, 1, tail.loss()]) / room
             self.done.append(sequence)
-        self.pool = [p for p, need in zip(self.pool, needs) if need[0] != PLACED]
+        self.pool = [p for p, need in zip(self.pool, needs[0]) if need != PLACED]
 
 
 def pack_examples(
