@@ -36,7 +36,7 @@ ROUNDS = 3
 SCALE = 16.0
 # Longer runs of letters are scored in stretches of this length.
 LONGEST_WORD = 48
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 # Words of random letters by which a language's limit is set.
 RANDOM_WORDS = 2_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
