@@ -146,8 +146,12 @@ def normalize_event_times(spark: SparkSession, data_dir: str, now: dt.datetime =
 
 
 def preview_deals(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """A handful of distinct keyed messages for a quick look."""
+    """A handful of distinct keyed messages for a quick look; the whole topic is read only if the first ones are copies."""
     cols = ["deal_id", "user_id", "item", "retailer", "price"]
+    some = M.keyed(M.decode_envelopes(_envelopes(spark, data_dir))).select(*M.POSITION, *cols).limit(20 * n).distinct()
+    first = some.limit(n).collect()
+    if len(first) == n:
+        return spark.createDataFrame(first, some.schema).select(*cols)
     return M.keyed_messages(_envelopes(spark, data_dir), cols).select(*cols).limit(n)
 
 
