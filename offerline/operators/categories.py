@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerline.functions.text import normalized_key
+from offerline.session import job_folder
 
 NAME_FEATURES = 1 << 14
 
@@ -31,6 +32,9 @@ def learned_categories(labelled: DataFrame, names: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=NAME_FEATURES)
     place = F.array_position(F.array(*map(F.lit, categories)), F.col("category")) - 1
     examples = hashing.transform(counted).withColumn("label", place.cast("double"))
-    model = LogisticRegression(weightCol="n", regParam=1e-3, maxIter=30).fit(examples)
+    path = job_folder(names.sparkSession, "deal_categories")
+    LogisticRegression(weightCol="n", regParam=1e-3, maxIter=30).fit(examples).save(path)
+    # Read back without its training summary, which cannot be sent to tasks in a session that observes metrics.
+    model = LogisticRegressionModel.load(path)
     judged = model.transform(hashing.transform(names.withColumn("words", F.array_distinct(name_words("name")))))
     return judged.select(*names.columns, F.get(F.array(*map(F.lit, categories)), F.col("prediction").cast("int")).alias("category"))
