@@ -144,6 +144,14 @@ def test_batch_stats_account_for_every_envelope(spark, sf0001):
     assert not any(r.query_active for r in stats)
 
 
+def test_gaps_between_offsets_cost_no_batches(tmp_path):
+    from offerline.streaming.replay import RowGroup, StoredTopicReader
+
+    reader = StoredTopicReader({"path": str(tmp_path), "by": "offset", "step": "10"})
+    reader.groups = [RowGroup("a", 0, 0, 15), RowGroup("b", 0, 1_000_000, 1_000_005)]
+    assert [reader.latestOffset()["next"] for _ in range(4)] == [10, 20, 1_000_005, 1_000_005]
+
+
 def test_stops_at_any_moment_set_nothing_aside(spark, sf0001):
     """Stopped again and again in the middle of batches, the stream still ends with every keyed message in the table."""
     table, source = _table(spark, sf0001), limited_source(sf0001, 20)
