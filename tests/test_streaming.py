@@ -152,6 +152,15 @@ def test_gaps_between_offsets_cost_no_batches(tmp_path):
     assert [reader.latestOffset()["next"] for _ in range(4)] == [10, 20, 1_000_005, 1_000_005]
 
 
+def test_a_stop_within_the_first_log_entry_is_no_obstacle(spark, sf0001):
+    table = _table(spark, sf0001)
+    left = os.path.join(table.checkpoints, "t_first", "offsets", ".0.left-by-a-stop.tmp")
+    os.makedirs(os.path.dirname(left))
+    open(left, "w").close()
+    I.drain(spark, limited_source(sf0001, 50), table, "t_first")
+    assert_same_rows(rows_of_spark(I.read_deal_table(spark, table).select(*COLS)), rows_of_spark(_batch_merge(spark, sf0001)), COLS)
+
+
 def test_stops_at_any_moment_set_nothing_aside(spark, sf0001):
     """Stopped again and again in the middle of batches, the stream still ends with every keyed message in the table."""
     table, source = _table(spark, sf0001), limited_source(sf0001, 20)
