@@ -25,13 +25,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def name_only_file(spark: SparkSession, folder: str, name: str) -> None:
-    """Rename the single file a job wrote to ``folder``."""
-    fs, p = _fs(spark, folder)
-    [part] = [st.getPath() for st in fs.listStatus(p) if st.getPath().getName().startswith("part-")]
-    fs.rename(part, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, name))
-
-
 def new_version_path(root: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return f"{root.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"

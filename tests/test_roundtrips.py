@@ -204,3 +204,26 @@ def test_oversized_messages_are_skipped_and_counted(spark, sf001):
     assert counts["skipped"] > 0 and counts["sent"] + counts["skipped"] == msgs.count()
     assert written.count() == counts["sent"]
     assert written.filter(F.octet_length("value") > limit).count() == 0
+
+
+def test_a_run_in_several_batches_is_one_file(tmp_path):
+    import pyarrow as pa
+
+    from offerline.sources.snapshot import _write_runs
+
+    rows = [(1, "a.json", '{"n": 1}'), (1, "a.json", '{"n": 2}'), (1, "a.json", '{"n": 3}'), (2, "b.json", '{"n": 4}')]
+    batches = [pa.RecordBatch.from_pylist([dict(zip("inr", r)) for r in part]) for part in (rows[:1], rows[1:2], rows[2:])]
+    manifest = [tuple(r.values()) for b in _write_runs(str(tmp_path))(batches) for r in b.to_pylist()]
+    assert manifest == [(1, "a.json", 3), (2, "b.json", 1)]
+    files = {f.name: json.loads(f.read_text()) for f in tmp_path.glob("run_id=*/*")}
+    assert files == {"a.json": [{"n": 1}, {"n": 2}, {"n": 3}], "b.json": [{"n": 4}]}
+
+
+def test_snapshot_files_keep_the_order_of_offers(spark, sf001):
+    target = tempfile.mkdtemp(prefix="snap-")
+    offers.write_snapshot(spark, sf001, target)
+    seq = {r["id"]: r["offer_seq"] for r in offers.to_snapshot(spark, sf001).collect()}
+    for path in glob.glob(os.path.join(target, "run_id=*", "*.json")):
+        with open(path, encoding="utf-8") as fh:
+            placed = [seq[r["id"]] for r in json.load(fh)]
+        assert placed == sorted(placed)
