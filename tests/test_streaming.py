@@ -144,6 +144,16 @@ def test_batch_stats_account_for_every_envelope(spark, sf0001):
     assert not any(r.query_active for r in stats)
 
 
+def test_batches_without_an_intake_limit_grow_with_the_topic(spark, sf0001, sf001):
+    """Ten times the messages come in no more batches, and all of them arrive."""
+    from offerline.plans import streams
+
+    for data in (sf0001, sf001):
+        stats = streams.ingest_batch_stats(spark, data).collect()
+        assert 3 < len(stats) <= 8
+        assert sum(r.input_rows for r in stats) == read_table(spark, data, "deal_envelopes").count()
+
+
 def test_gaps_between_offsets_cost_no_batches(tmp_path):
     from offerline.streaming.replay import RowGroup, StoredTopicReader
 
