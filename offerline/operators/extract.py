@@ -88,8 +88,15 @@ def _ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(_html)
 
 
-def _summaries(batches):
+def _few_pages(batches, pages: int = 16):
+    """The same pages in small batches, since their text and trees take many times the room of their markup."""
     for batch in batches:
+        for at in range(0, batch.num_rows, pages):
+            yield batch.slice(at, pages)
+
+
+def _summaries(batches):
+    for batch in _few_pages(batches):
         d = batch.to_pydict()
         out = {"page_id": [], "retailer": [], "winning_rank": [], "cards": []}
         for i in range(batch.num_rows):
@@ -102,7 +109,7 @@ def _summaries(batches):
 
 
 def _cards(batches):
-    for batch in batches:
+    for batch in _few_pages(batches):
         d = batch.to_pydict()
         out = {"page_id": [], "position": [], "selector": []}
         for i in range(batch.num_rows):
@@ -124,7 +131,7 @@ def _fields_pass(compat: bool = False, page_rows: bool = False):
 def _fields(batches, compat, page_rows):
     keys = ["page_id", "run_id", "retailer", "style", "base_url", "keep_cap"]
     schema = _AUDIT_ARROW if page_rows else _FIELD_ARROW
-    for batch in batches:
+    for batch in _few_pages(batches):
         d = batch.to_pydict()
         out = {name: [] for name in schema.names}
         for i in range(batch.num_rows):

@@ -173,3 +173,15 @@ def test_audit_gives_every_page_and_card_its_reason(spark):
         (1, 0): (4, None), (1, 1): (None, None), (1, 2): (None, "no_price"), (1, 3): (None, "no_title"), (1, 4): (None, "no_title"),
         (2, 0): (0, "not_fetched"), (3, 0): (0, "unknown_retailer"), (4, 0): (0, "no_cards"), (5, 0): (0, "http_error"),
     }
+
+
+def test_pages_are_read_a_few_at_a_time():
+    """However many pages come in one batch, only a few are held as text and trees."""
+    import pyarrow as pa
+
+    from offerline.operators import extract as X
+
+    page = {"page_id": 1, "html": "<p class='c'>x</p>", "card_selectors": [".c"]}
+    out = list(X._cards([pa.RecordBatch.from_pylist([page] * 100)]))
+    assert sum(b.num_rows for b in out) == 100
+    assert max(b.num_rows for b in out) <= 16
