@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerline.functions.text import normalized_key
-from offerline.session import job_folder
 
 NAME_FEATURES = 1 << 14
 
@@ -18,6 +19,26 @@ def name_words(name: str) -> Column:
     return F.regexp_extract_all(F.coalesce(normalized_key(name), F.lit("")), F.lit(r"([\p{L}\p{M}]+|\p{N}+)"), F.lit(1))
 
 
+def likeliest_class(weights: np.ndarray, intercepts: np.ndarray):
+    """The class with the largest score for each sparse vector; only the weights of its own words are read."""
+    if len(weights) == 1:  # of two classes only the second one's scores are kept
+        weights, intercepts = np.vstack([np.zeros_like(weights), weights]), np.append(0.0, intercepts)
+    by_word = np.ascontiguousarray(weights.T)
+
+    @F.arrow_udf("int")
+    def likeliest(features: pa.Array) -> pa.Array:
+        places, counts = features.field("indices"), features.field("values").flatten().to_numpy()
+        lengths = places.value_lengths().to_numpy()
+        scores = np.tile(intercepts, (len(lengths), 1))
+        some = lengths > 0
+        if some.any():
+            starts = (np.cumsum(lengths) - lengths)[some]
+            scores[some] += np.add.reduceat(by_word[places.flatten().to_numpy()] * counts[:, None], starts)
+        return pa.array(scores.argmax(axis=1), pa.int32())
+
+    return likeliest
+
+
 def learned_categories(labelled: DataFrame, names: DataFrame) -> DataFrame:
     """``names`` (name and more) with the ``category`` that its words make likeliest.
 
@@ -32,9 +53,8 @@ def learned_categories(labelled: DataFrame, names: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=NAME_FEATURES)
     place = F.array_position(F.array(*map(F.lit, categories)), F.col("category")) - 1
     examples = hashing.transform(counted).withColumn("label", place.cast("double"))
-    path = job_folder(names.sparkSession, "deal_categories")
-    LogisticRegression(weightCol="n", regParam=1e-3, maxIter=30).fit(examples).save(path)
-    # Read back without its training summary, which cannot be sent to tasks in a session that observes metrics.
-    model = LogisticRegressionModel.load(path)
-    judged = model.transform(hashing.transform(names.withColumn("words", F.array_distinct(name_words("name")))))
-    return judged.select(*names.columns, F.get(F.array(*map(F.lit, categories)), F.col("prediction").cast("int")).alias("category"))
+    model = LogisticRegression(weightCol="n", regParam=1e-3, maxIter=30).fit(examples)
+    # The model's own transform goes through the weights of all words for every name.
+    likeliest = likeliest_class(model.coefficientMatrix.toArray(), model.interceptVector.toArray())
+    hashed = hashing.transform(names.withColumn("words", F.array_distinct(name_words("name"))))
+    return hashed.select(*names.columns, F.get(F.array(*map(F.lit, categories)), likeliest("features")).alias("category"))

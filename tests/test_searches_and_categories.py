@@ -2,9 +2,11 @@
 
 import random
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from offerline.operators.categories import learned_categories
+from offerline.operators.categories import learned_categories, likeliest_class
 from offerline.operators.searches import best_new_deals, latest_searches
 from offerline.plans import catalog
 
@@ -50,3 +52,15 @@ def test_a_name_counts_without_case_and_edge_space(spark):
     one = learned_categories(labelled.where("name like 'Big%'"), names).collect()
     assert {r["category"] for r in one} == {"tv"}
     assert {r["category"] for r in learned_categories(labelled.limit(0), names).collect()} == {None}
+
+
+def test_names_get_the_class_that_the_model_itself_predicts(spark):
+    rng = random.Random(4)
+    vectors = [Vectors.sparse(40, {i: 1.0 for i in rng.sample(range(40), rng.randrange(5))}) for _ in range(200)]
+    for classes in (2, 5):
+        rows = [(v, float(sum(map(int, v.indices)) % classes)) for v in vectors]
+        examples = spark.createDataFrame(rows, ["features", "label"])
+        model = LogisticRegression(maxIter=20).fit(examples)
+        ours = likeliest_class(model.coefficientMatrix.toArray(), model.interceptVector.toArray())
+        judged = model.transform(examples).select("prediction", ours("features").alias("ours")).collect()
+        assert [r.ours for r in judged] == [r.prediction for r in judged] and len({r.ours for r in judged}) == classes
