@@ -8,6 +8,7 @@ import tempfile
 
 import pandas as pd
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+import pytest
 from pyspark.sql import functions as F
 
 from offerline.functions.json_codec import decode_message
@@ -100,6 +101,21 @@ def test_preview_shows_five_distinct_keyed_messages(spark, sf001):
         assert ((pool["deal_id"] == r.deal_id) & (pool["item"].fillna("") == (r.item or ""))).any()
 
 
+def test_propensity_training_starts_from_stored_rows(spark, sf001, monkeypatch):
+    from offerline.operators import models
+
+    class Fitted(Exception):
+        pass
+
+    def fit(self, rows):
+        plan = rows._jdf.queryExecution().analyzed().toString()
+        raise Fitted("Join" in plan or "Aggregate" in plan)
+
+    monkeypatch.setattr(models.Pipeline, "fit", fit)
+    with pytest.raises(Fitted, match="False"):
+        app.purchase_propensity_model(spark, sf001)
+
+
 def test_propensity_model_ranks_buyers_and_is_repeatable(spark, sf001):
     a = app.purchase_propensity_model(spark, sf001).cache()
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(
