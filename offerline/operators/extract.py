@@ -62,8 +62,7 @@ _AUDIT_ARROW = _arrow_schema(AUDIT_SCHEMA)
 def pages_with_profiles(pages: DataFrame, profiles: DataFrame, exact: bool = True) -> DataFrame:
     """Pages with html joined to their profile.
 
-    Parsing HTML is the costly step, so pages are spread over all cores
-    first when the stored table is split into fewer partitions than that.
+    Parsing HTML is the costly step, so pages are spread over all cores first.
 
     ``exact`` matches the page's retailer to a profile name exactly;
     otherwise by name or alias after trimming and ignoring case.

@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame
 
 
 def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over all cores when its input is split too coarsely.
+    """Deal the rows of ``df`` round-robin over all cores.
 
-    JSON and HTML parsing cost far more CPU per byte than moving the bytes.
-    When a scan yields fewer partitions than the cluster has task slots
-    (a few large row groups, say), the rows are spread evenly first; a large
-    input that is already split finer than that is left as it is, with no
-    shuffle.
+    Parsing HTML costs far more CPU per byte than moving the bytes.  How many
+    partitions a scan has does not tell how its rows are spread: a large
+    Parquet file is split by bytes, but each of its row groups is read by one
+    task, and the other tasks have nothing to do.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(target, df.rdd.getNumPartitions()))

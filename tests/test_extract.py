@@ -185,3 +185,25 @@ def test_pages_are_read_a_few_at_a_time():
     out = list(X._cards([pa.RecordBatch.from_pylist([page] * 100)]))
     assert sum(b.num_rows for b in out) == 100
     assert max(b.num_rows for b in out) <= 16
+
+
+def test_pages_of_one_row_group_are_spread_over_all_cores(spark, tmp_path):
+    """A file split by bytes has many partitions, though one task reads all rows of its only row group."""
+    from pyspark.sql import functions as F
+
+    from offerline.operators.partitioning import spread_for_cpu
+
+    spark.range(4000).select("id", F.sha2(F.col("id").cast("string"), 512).alias("html")).coalesce(1).write.parquet(str(tmp_path / "p"))
+    size, opened = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    before = {key: spark.conf.get(key) for key in (size, opened)}
+    try:
+        spark.conf.set(size, "4096")
+        spark.conf.set(opened, "0")
+        pages = spark.read.parquet(str(tmp_path / "p"))
+        assert pages.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+        rows = [r["count"] for r in spread_for_cpu(pages).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(rows) == 4000 and len(rows) >= spark.sparkContext.defaultParallelism
+    assert max(rows) <= 2 * min(rows) + 8
