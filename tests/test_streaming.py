@@ -181,3 +181,45 @@ def test_stops_at_any_moment_set_nothing_aside(spark, sf0001):
     I.drain(spark, source, table, "t_stops")
     assert I.quarantined_messages(spark, table).where("reason = 'write_failed'").count() == 0
     assert_same_rows(rows_of_spark(I.read_deal_table(spark, table).select(*COLS)), rows_of_spark(_batch_merge(spark, sf0001)), COLS)
+
+
+def test_small_batches_read_little_more_than_their_own_messages(spark, tmp_path):
+    """A topic stored in one row group is not read whole for each batch (its messages are made up)."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from offerline.schemas import ENVELOPE
+    from offerline.streaming.replay import StoredTopicReader
+    from offerline.streaming.source import in_replay_order
+
+    names = ENVELOPE.fieldNames()
+    text = F.concat(*[F.sha2(F.concat_ws("-", F.col("id"), F.lit(i)), 512) for i in range(8)])
+    topic = spark.range(20_000).select(
+        F.lit(None).cast("binary").alias("key"), text.cast("binary").alias("value"), F.lit("deals").alias("topic"),
+        (F.col("id") % 4).cast("int").alias("partition"), F.floor(F.col("id") / 4).alias("offset"),
+        F.timestamp_micros(F.lit(1_767_225_600_000_001) + F.col("id")).alias("timestamp"),
+    )
+    os.makedirs(tmp_path / "data")
+    stored = str(tmp_path / "data" / "deal_envelopes.parquet")
+    pq.write_table(topic.orderBy(F.xxhash64("id")).toArrow(), stored)
+    source = in_replay_order(spark, limited_source(str(tmp_path / "data"), 150), str(tmp_path / "copy"))
+
+    reader = StoredTopicReader({"path": source.path, "by": source.by, "step": str(source.step)})
+    start, touched, batches = reader.initialOffset(), 0, []
+    while (end := reader.latestOffset()) != start:
+        for part in reader.partitions(start, end):
+            touched += pq.ParquetFile(part.path).metadata.row_group(part.group).num_rows
+            found = list(reader.read(part))
+            assert all(start["next"] <= at < end["next"] for b in found for at in b["offset"].to_pylist())
+            batches += found
+        start = end
+    assert touched < 6 * 20_000
+    order = [("offset", "ascending"), ("partition", "ascending")]
+    assert pa.Table.from_batches(batches).sort_by(order).select(names).to_pylist() == pq.read_table(stored).sort_by(order).select(names).to_pylist()
+
+
+def test_ingest_with_rate_limit_equals_batch_merge(spark, sf0001):
+    from offerline.plans import streams
+
+    limited = streams.ingest_with_rate_limit(spark, sf0001, per_partition=40).select(*COLS)
+    assert_same_rows(rows_of_spark(limited), rows_of_spark(_batch_merge(spark, sf0001)), COLS)
